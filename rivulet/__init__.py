@@ -19,6 +19,14 @@ Subpackages:
 * ``plans``      ready-made jobs over a folder of feed tables, one function each
 """
 
-from rivulet.session import build_session, shared_dir, run_dir
+import sys
+
+from pyspark import cloudpickle
+
+from rivulet.session import build_session, run_dir, shared_dir
+
+# Python workers receive the package's functions and data source classes by value,
+# so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["build_session", "shared_dir", "run_dir"]

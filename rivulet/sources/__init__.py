@@ -1,0 +1,17 @@
+"""Sources: the feed tables, the ``random_alpha`` and ``http_lines`` data sources, landing folders."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from rivulet.sources.http_lines import HttpLinesSource
+from rivulet.sources.random_alpha import RandomAlphaSource
+
+
+def register_sources(spark: SparkSession) -> None:
+    """Make ``format("random_alpha")`` and ``format("http_lines")`` available in ``spark``."""
+    spark.dataSource.register(RandomAlphaSource)
+    spark.dataSource.register(HttpLinesSource)
+
+
+__all__ = ["HttpLinesSource", "RandomAlphaSource", "register_sources"]
