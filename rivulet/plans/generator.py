@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.generator import generated_rows, validate_generators
+from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
+from rivulet.streaming.archive import await_batches
+from rivulet.streaming.generator import (
+    generator_specs,
+    generator_stream,
+    run_generators_with_restart,
+    start_generators,
+    union_all,
+)
 
 
 def generator_runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,3 +51,42 @@ SELECT feed, reason IS NULL AS accepted, reason FROM (
                END AS reason
   FROM feeds WHERE kind = 'generated')
 """
+
+
+def generator_restart_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded generator streams, stopped after their first micro-batch and resumed from the checkpoint.
+
+    Returns the file sink read back: every row of every accepted feed once.
+    """
+    root = run_dir(spark, "generator-restart")
+    run_generators_with_restart(spark, read_table(spark, base_dir, "feeds"), f"{root}/rows", f"{root}/checkpoint")
+    return spark.read.schema("feed STRING, row_id BIGINT, timestamp TIMESTAMP, value STRING").parquet(f"{root}/rows")
+
+
+def _progress_frame(spark: SparkSession, query) -> DataFrame:
+    rows = [(int(p.batchId), int(p.numInputRows)) for p in query.recentProgress]
+    return spark.createDataFrame(rows, "batch_id BIGINT, rows BIGINT")
+
+
+def generator_preview(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
+    """Start the generator with length 5 for each accepted generator feed, print the schema and
+    show each micro-batch on the console, stopping after ``batches`` batches with rows; returns
+    the batches shown."""
+    feeds = read_table(spark, base_dir, "feeds")
+    specs = generator_specs(feeds)
+    union_all([generator_stream(spark, s, length=5, bounded=False) for s in specs]).printSchema()
+    query = start_generators(spark, feeds, "console", length=5, options={"numRows": "20", "truncate": "false"})
+    await_batches(query, batches)
+    query.stop()
+    return _progress_frame(spark, query)
+
+
+def generator_unbounded_run(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
+    """Run each accepted generator feed without a row limit at its pace, stopping after ``batches``
+    micro-batches with rows; returns the rows produced."""
+    root = run_dir(spark, "generator-unbounded")
+    query = start_generators(spark, read_table(spark, base_dir, "feeds"), "parquet", path=f"{root}/rows",
+                             checkpoint=f"{root}/checkpoint")
+    await_batches(query, batches)
+    query.stop()
+    return spark.read.schema("feed STRING, row_id BIGINT, timestamp TIMESTAMP, value STRING").parquet(f"{root}/rows")
