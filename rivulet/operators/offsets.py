@@ -28,7 +28,7 @@ def distinct_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["feed", "seq"])
 
 
-def assign_offsets(df: DataFrame, order_cols: list[str], feed_col: str = "feed",
+def assign_offsets(df: DataFrame, order_cols: list, feed_col: str = "feed",
                    base: DataFrame | None = None, seq_col: str = "seq",
                    num_runs: int | None = None) -> DataFrame:
     """Number the rows of each feed 0, 1, 2, ... (or after ``base``) in ``order_cols`` order.

@@ -22,12 +22,13 @@ RUN = "_run"
 POS = "_pos"
 
 
-def ordered_runs(df: DataFrame, group_cols: list[str], order_cols: list[str],
+def ordered_runs(df: DataFrame, group_cols: list[str], order_cols: list,
                  num_runs: int | None = None) -> DataFrame:
     """Range-partition ``df`` on group then order keys, sort, tag and checkpoint.
 
-    ``order_cols`` must make the order total within a group (end with a unique id),
-    so that positions do not depend on chance.
+    ``order_cols`` are names or sort-ordered columns (ascending, nulls first, by
+    default); they must make the order total within a group (end with a unique
+    id), so that positions do not depend on chance.
     """
     spark = df.sparkSession
     n = num_runs or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,8 @@ def number_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number the shared events per event type, gap-free from 0 in (ts, event_id) order."""
     events = read_table(spark, base_dir, "events").select(
         F.col("event_type").alias("feed"), "event_id", wall_clock_as_utc(F.col("ts")).alias("ts"))
-    numbered = off.assign_offsets(events, ["ts", "event_id"])
+    # An event with no time sorts after every timed one.
+    numbered = off.assign_offsets(events, [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last()])
     return numbered.select("feed", "seq", "event_id", "ts")
 
 
