@@ -24,8 +24,8 @@ def interarrival_gaps(records: DataFrame) -> DataFrame:
     Records are ordered by arrival, then record id; ties give 0 and a feed's first
     record gives null.
     """
-    recs = distinct_records(records.select("record_id", "feed", "received_at"))
-    runs = ordered_runs(recs, ["feed"], ["received_at", "record_id"])
+    runs = ordered_runs(records.select("record_id", "feed", "received_at"), ["feed"],
+                        ["received_at", "record_id"], distinct=True)
     prev = previous_in_order(runs, ["feed"], "received_at", "_prev")
     return prev.select("record_id", "feed", micros_between(F.col("received_at"), F.col("_prev")).alias("gap_us"))
 
@@ -64,8 +64,9 @@ def late_landings(records: DataFrame, tolerance_us: int = 600_000_000) -> DataFr
     Landing order is record id order; ``lateness_us`` is the latest earlier stamp
     minus this record's stamp.
     """
-    recs = distinct_records(records.select("record_id", "feed", "received_at"))
-    runs = ordered_runs(recs, ["feed"], ["record_id"])
+    # Copies share feed and stamp, so one per (feed, record id, stamp) is one per record.
+    runs = ordered_runs(records.select("record_id", "feed", "received_at"), ["feed"],
+                        ["record_id", "received_at"], distinct=True)
     m = running_max_before(runs, ["feed"], "received_at", "_m")
     late = micros_between(F.col("_m"), F.col("received_at"))
     return (m.withColumn("lateness_us", late).where(F.col("lateness_us") > tolerance_us)

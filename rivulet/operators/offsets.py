@@ -30,15 +30,16 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 def assign_offsets(df: DataFrame, order_cols: list, feed_col: str = "feed",
                    base: DataFrame | None = None, seq_col: str = "seq",
-                   num_runs: int | None = None) -> DataFrame:
+                   num_runs: int | None = None, distinct: bool = False) -> DataFrame:
     """Number the rows of each feed 0, 1, 2, ... (or after ``base``) in ``order_cols`` order.
 
     ``order_cols`` must end with a unique id so that the order is total.  ``base``,
     if given, has columns ``(feed, base)``: the highest offset already assigned;
     numbering continues at ``base + 1``.  No feed passes through one task (see
-    :mod:`rivulet.operators.ordered`).
+    :mod:`rivulet.operators.ordered`).  With ``distinct`` rows equal in the feed and
+    order columns are copies of one record and are numbered once.
     """
-    runs = ordered_runs(df, [feed_col], order_cols, num_runs)
+    runs = ordered_runs(df, [feed_col], order_cols, num_runs, distinct)
     if base is None:
         return number_in_order(runs, [feed_col], seq_col)
     bases = broadcast_if_small(base.select(F.col("feed").alias(feed_col), F.col("base").alias("_base")))

@@ -9,6 +9,10 @@ sorted inside each partition.  Each row is tagged with its partition (a *run*) a
 its position, and the result is checkpointed to the shared checkpoint folder so
 that every later pass sees the same runs.  A per-(run, group) summary, at most
 runs + groups rows, carries counts and boundary values from one run to the next.
+
+The tagged rows are kept as a compressed Parquet table in the shared checkpoint
+folder rather than an RDD checkpoint: the summary pass then reads only the three
+narrow key columns, and a lost executor loses nothing.
 """
 
 from __future__ import annotations
@@ -17,27 +21,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators._util import broadcast_if_small, join_on
+from rivulet.session import run_dir
 
 RUN = "_run"
 POS = "_pos"
 
 
 def ordered_runs(df: DataFrame, group_cols: list[str], order_cols: list,
-                 num_runs: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on group then order keys, sort, tag and checkpoint.
+                 num_runs: int | None = None, distinct: bool = False) -> DataFrame:
+    """Range-partition ``df`` on group then order keys, sort, tag and write as a table.
 
     ``order_cols`` are names or sort-ordered columns (ascending, nulls first, by
     default); they must make the order total within a group (end with a unique
-    id), so that positions do not depend on chance.
+    id), so that positions do not depend on chance.  With ``distinct`` rows equal
+    in all key columns are copies and one is kept; the de-duplication reuses the
+    range partitioning, so it adds no shuffle.
     """
     spark = df.sparkSession
     n = num_runs or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
-    tagged = (df.repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn(RUN, F.spark_partition_id())
-                .withColumn(POS, F.monotonically_increasing_id()))
-    return tagged.checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *keys)
+    if distinct:
+        ranged = ranged.dropDuplicates([k for k in keys if isinstance(k, str)])
+    tagged = (ranged.sortWithinPartitions(*keys)
+                    .withColumn(RUN, F.spark_partition_id())
+                    .withColumn(POS, F.monotonically_increasing_id()))
+    path = run_dir(spark, "ordered-runs")
+    tagged.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _run_window(group_cols: list[str]):

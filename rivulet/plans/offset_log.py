@@ -33,9 +33,9 @@ FROM events
 
 def number_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Give every feed record a gap-free offset within its feed, in arrival order."""
-    records = distinct_records(read_table(spark, base_dir, "feed_records").select(
-        "record_id", "feed", "received_at", "rsvp"))
-    numbered = off.assign_offsets(records, ["received_at", "record_id"])
+    # Rows sharing a record id are identical copies, so equal keys mean one record.
+    records = read_table(spark, base_dir, "feed_records").select("record_id", "feed", "received_at", "rsvp")
+    numbered = off.assign_offsets(records, ["received_at", "record_id"], distinct=True)
     return numbered.select("feed", "seq", "record_id", F.col("received_at").alias("timestamp"), "rsvp")
 
 
@@ -54,9 +54,8 @@ def append_records_to_log(spark: SparkSession, base_dir: str, batch: int = 1) ->
     them again.  Returns the rows the batch wrote.
     """
     log = read_table(spark, base_dir, "offset_log")
-    records = distinct_records(read_table(spark, base_dir, "feed_records").select(
-        "record_id", "feed", "received_at", "rsvp"))
-    numbered = off.assign_offsets(records, ["received_at", "record_id"], base=off.log_bases(log))
+    records = read_table(spark, base_dir, "feed_records").select("record_id", "feed", "received_at", "rsvp")
+    numbered = off.assign_offsets(records, ["received_at", "record_id"], base=off.log_bases(log), distinct=True)
     rows = numbered.select("feed", "seq", "record_id", F.col("received_at").alias("timestamp"),
                            F.col("rsvp").alias("value"), F.lit(batch).alias("batch"))
     path = run_dir(spark, "offset-log")
