@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "rivulet", master: str | None = None, **conf: str) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
-    UTC session time, adaptive execution (coalescing and skew-join splitting), and
-    no web UI.  Extra ``conf`` keys use underscores for dots, e.g.
+    UTC session time, adaptive execution (coalescing and skew-join splitting), a
+    RocksDB state store for streaming state, and no web UI.  Extra ``conf`` keys use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="400"``.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -23,6 +23,9 @@ def build_session(app_name: str = "rivulet", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (seen record ids, open windows) kept on local disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in settings.items():

@@ -139,3 +139,25 @@ def test_landing_reader_ignores_a_path_landing_again(spark, scratch):
     got = spark.read.parquet(str(scratch / "out"))
     assert sorted(r.rsvp for r in got.collect()) == ["four", "one", "two"]
     assert {r.feed for r in got.collect()} == {"feed-a"}
+
+
+def test_http_feed_job_archives_lines(spark, scratch):
+    from rivulet.sinks.archive import read_archive
+    from rivulet.streaming.jobs import archive_http_feed
+
+    (scratch / "feed.txt").write_bytes(b'{"a":1}\n\n{"a":\n')
+    query = archive_http_feed(spark, [f"file://{scratch}/feed.txt"], str(scratch / "arch"), str(scratch / "cp"))
+    query.awaitTermination()
+    got = read_archive(spark, str(scratch / "arch"), "timestamp TIMESTAMP, rsvp STRING", "json")
+    assert sorted(r.rsvp for r in got.collect()) == ["", '{"a":', '{"a":1}']
+
+
+def test_preview_random_prints_batches(spark):
+    from rivulet.streaming.jobs import preview_random
+
+    query = preview_random(spark, length=5, rows_per_second=200)
+    try:
+        while not [p for p in query.recentProgress if p.numInputRows > 0]:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
