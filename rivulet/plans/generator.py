@@ -13,7 +13,6 @@ from rivulet.streaming.generator import (
     generator_stream,
     run_generators_with_restart,
     start_generators,
-    union_all,
 )
 
 
@@ -74,7 +73,7 @@ def generator_preview(spark: SparkSession, base_dir: str, batches: int = 2) -> D
     the batches shown."""
     feeds = read_table(spark, base_dir, "feeds")
     specs = generator_specs(feeds)
-    union_all([generator_stream(spark, s, length=5, bounded=False) for s in specs]).printSchema()
+    generator_stream(spark, specs, length=5, bounded=False).printSchema()
     query = start_generators(spark, feeds, "console", length=5, options={"numRows": "20", "truncate": "false"})
     await_batches(query, batches)
     query.stop()

@@ -54,7 +54,9 @@ WHERE rsvp IS NOT NULL GROUP BY feed, rsvp HAVING count(*) >= 2
 def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split records into clean and quarantined tables; returns the quarantined ones with reasons."""
     root = run_dir(spark, "quarantine")
-    classified = quality.classify_lines(_records(spark, base_dir)).checkpoint(eager=True)
+    # Classify once (the JSON check is the costly part), then split the written result.
+    quality.classify_lines(_records(spark, base_dir)).write.parquet(f"{root}/classified")
+    classified = spark.read.parquet(f"{root}/classified")
     classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/clean")
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantined")
     return spark.read.parquet(f"{root}/quarantined").select("record_id", "feed", "reason")

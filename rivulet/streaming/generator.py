@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,35 +23,32 @@ def generator_specs(feeds: DataFrame) -> list[Row]:
     return gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows", "start_at").collect()
 
 
-def generator_stream(spark: SparkSession, spec: Row, length: int | None = None, bounded: bool = True,
+def generator_stream(spark: SparkSession, specs: list[Row], length: int | None = None, bounded: bool = True,
                      pace_from_ms: int | None = None, run_seconds: float | None = None,
-                     partitions: int = 2) -> DataFrame:
-    """One feed's ``random_alpha`` stream, with ``feed`` and ``row_id`` columns added.
+                     partitions: int = 8) -> DataFrame:
+    """One ``random_alpha`` stream making every listed feed's rows: ``feed, row_id, timestamp, value``.
 
-    ``length`` overrides the feed's own ``len``.  A bounded run with ``pace_from_ms``
-    and ``run_seconds`` is released evenly over that many seconds from that instant.
+    ``length`` overrides each feed's own ``len``.  A bounded run with ``pace_from_ms``
+    and ``run_seconds`` is released over about that many seconds from that instant.
     """
     register_sources(spark)
-    rate = spec["rows_per_second"] or DEFAULT_ROWS_PER_SECOND
-    reader = (spark.readStream.format("random_alpha")
-              .option("len", str(length if length is not None else int(spec["len_option"])))
-              .option("seed", str(spec["value_seed"] or 0)).option("rowsPerSecond", str(rate))
+    runs = []
+    for spec in specs:
+        rate = spec["rows_per_second"] or DEFAULT_ROWS_PER_SECOND
+        run = {"feed": spec["feed"], "len": length if length is not None else int(spec["len_option"]),
+               "seed": spec["value_seed"] or 0, "rowsPerSecond": rate}
+        if bounded:
+            run["numRows"] = spec["num_rows"] or 0
+            if spec["start_at"] is not None:
+                run["startTimestamp"] = spec["start_at"].isoformat()
+        runs.append(run)
+    reader = (spark.readStream.format("random_alpha").option("feeds", json.dumps(runs))
               .option("rowId", "true").option("numPartitions", str(partitions)))
-    if bounded:
-        reader = reader.option("numRows", str(spec["num_rows"] or 0))
-        if spec["start_at"] is not None:
-            reader = reader.option("startTimestamp", spec["start_at"].isoformat())
-        if pace_from_ms is not None and run_seconds:
-            reader = reader.option("paceFrom", str(pace_from_ms)).option(
-                "speedup", str(max(1.0, (spec["num_rows"] or 0) / (rate * run_seconds))))
-    return reader.load().select(F.lit(spec["feed"]).alias("feed"), "row_id", "timestamp", "value")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if bounded and pace_from_ms is not None and run_seconds:
+        # One release pace for all feeds: the slowest feed finishes in about run_seconds.
+        slowest = max((s["num_rows"] or 0) / (s["rows_per_second"] or DEFAULT_ROWS_PER_SECOND) for s in specs)
+        reader = reader.option("paceFrom", str(pace_from_ms)).option("speedup", str(max(1.0, slowest / run_seconds)))
+    return reader.load().select("feed", "row_id", "timestamp", "value")
 
 
 def run_generators_with_restart(spark: SparkSession, feeds: DataFrame, path: str, checkpoint: str,
@@ -69,7 +67,7 @@ def run_generators_with_restart(spark: SparkSession, feeds: DataFrame, path: str
     anchor = int(time.time() * 1000)
 
     def start(trigger):
-        stream = union_all([generator_stream(spark, s, pace_from_ms=anchor, run_seconds=run_seconds) for s in specs])
+        stream = generator_stream(spark, specs, pace_from_ms=anchor, run_seconds=run_seconds)
         return (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
                 .trigger(**trigger).start())
 
@@ -91,8 +89,7 @@ def start_generators(spark: SparkSession, feeds: DataFrame, sink: str, path: str
                      checkpoint: str | None = None, length: int | None = None,
                      options: dict | None = None) -> StreamingQuery:
     """Start every accepted generator feed's endless stream into ``sink`` (``console``, ``parquet``, ...)."""
-    specs = generator_specs(feeds)
-    stream = union_all([generator_stream(spark, s, length=length, bounded=False) for s in specs])
+    stream = generator_stream(spark, generator_specs(feeds), length=length, bounded=False)
     writer = stream.writeStream.format(sink).options(**(options or {}))
     if path:
         writer = writer.option("path", path)

@@ -3,7 +3,8 @@
 Spark rejects ``row_number`` on a stream, so numbering happens in ``foreachBatch``:
 each micro-batch is numbered with :func:`rivulet.operators.offsets.assign_offsets`,
 starting after the highest offset that *earlier* batches wrote, and written to its
-own ``batch=<id>`` partition of the log with dynamic partition overwrite.  A
+own ``batch=<id>`` partition of the log with dynamic partition overwrite, sorted by
+feed and offset inside.  A
 retried micro-batch therefore rewrites exactly its own rows, and a restart on the
 checkpoint continues where the last committed batch ended.
 """
@@ -26,19 +27,25 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def _create_log(spark: SparkSession, path: str) -> None:
     empty = spark.createDataFrame([], StructType.fromDDL(LOG_SCHEMA))
-    empty.write.mode("ignore").partitionBy("feed", "batch").parquet(path)
+    empty.write.mode("ignore").partitionBy("batch").parquet(path)
 
 
 def number_batch(batch: DataFrame, batch_id: int, log_path: str, order_cols: list[str]) -> None:
     """Number one micro-batch of ``(record_id, feed, received_at, rsvp)`` into the log."""
     spark = batch.sparkSession
+    # Several jobs read the micro-batch; keep it rather than re-run the stream's plan for each.
+    batch = batch.persist()
     earlier = _read_log(spark, log_path).where(F.col("batch") < batch_id)
     bases = earlier.groupBy("feed").agg(F.max("seq").alias("base"))
     numbered = assign_offsets(batch, order_cols, base=bases)
     rows = numbered.select("feed", "seq", "record_id", F.col("received_at").alias("timestamp"), "rsvp",
                            F.lit(batch_id).cast("bigint").alias("batch"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "batch").parquet(log_path))
+    # One partition per micro-batch keeps the file count low however many feeds a batch
+    # holds.  The rows arrive range-partitioned by feed and offset, so each file covers a
+    # run of feeds in order and a one-feed read skips the rest by row-group statistics.
+    (rows.sortWithinPartitions("feed", "seq").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
+    batch.unpersist()
 
 
 def start_offset_stream(records: DataFrame, log_path: str, checkpoint: str,
