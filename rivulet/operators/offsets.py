@@ -105,7 +105,10 @@ def serve_range_requests(log: DataFrame, requests: DataFrame,
     req = req.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / bucket),
                                                           F.floor(F.col("_hi") / bucket))))
     rows = distinct_log(log).withColumn("_bucket", F.floor(F.col("seq") / bucket))
-    joined = rows.join(req, ["feed", "_bucket"]).where(F.col("seq").between(F.col("_lo"), F.col("_hi")))
+    # Requests are few next to the log: once counted, their buckets are broadcast and
+    # the log is matched where it lies.
+    joined = rows.join(broadcast_if_small(req), ["feed", "_bucket"]).where(
+        F.col("seq").between(F.col("_lo"), F.col("_hi")))
     return joined.select("request_id", "feed", "seq", "timestamp", "value")
 
 
@@ -155,7 +158,8 @@ def accepted_commits(commits: DataFrame) -> DataFrame:
         F.col("_prev").isNull() | (F.col("committed") >= F.col("_prev"))).drop("_prev")
 
 
-def consume_by_commits(log: DataFrame, commits: DataFrame, bucket: int = RANGE_BUCKET) -> DataFrame:
+def consume_by_commits(log: DataFrame, commits: DataFrame, bucket: int = RANGE_BUCKET,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Replay a consumer: which accepted commit delivered each log offset.
 
     A commit delivers the offsets above the previous accepted commit up to its own
@@ -164,10 +168,11 @@ def consume_by_commits(log: DataFrame, commits: DataFrame, bucket: int = RANGE_B
     the smallest ``(committed, batch_id)`` at or above ``s``.  The lookup runs per
     offset bucket: commits inside the bucket are found with a window over the
     bucket, and the nearest commit above the bucket is carried in from a per-bucket
-    summary, so no task sees a whole feed.  Columns: feed, seq, batch_id.
+    summary, so no task sees a whole feed.  Columns: feed, seq, batch_id, then the
+    log columns named in ``keep``.
     """
     acc = accepted_commits(commits).select("feed", "batch_id", "committed")
-    offsets = distinct_log(log.select("feed", "seq")).withColumn("_b", F.floor(F.col("seq") / bucket))
+    offsets = distinct_log(log.select("feed", "seq", *keep)).withColumn("_b", F.floor(F.col("seq") / bucket))
     marks = acc.withColumn("_b", F.floor(F.col("committed") / bucket))
     mark = F.struct(F.col("committed").alias("c"), F.col("batch_id").alias("b"))
 
@@ -181,18 +186,36 @@ def consume_by_commits(log: DataFrame, commits: DataFrame, bucket: int = RANGE_B
              .where(F.col("_k") == 1).select("feed", "_b", "_carry"))
 
     # Nearest commit at or above each offset inside its own bucket.
+    extra = [offsets.schema[c].dataType for c in keep]
     stacked = (offsets.select("feed", "_b", F.col("seq").alias("_at"), F.lit(0).alias("_k"),
-                              F.lit(None).cast(per_bucket.schema["_m"].dataType).alias("_m"))
+                              F.lit(None).cast(per_bucket.schema["_m"].dataType).alias("_m"), *keep)
                .unionByName(marks.select("feed", "_b", F.col("committed").alias("_at"), F.lit(1).alias("_k"),
-                                         mark.alias("_m"))))
+                                         mark.alias("_m"),
+                                         *[F.lit(None).cast(t).alias(c) for c, t in zip(keep, extra)])))
     ahead = (Window.partitionBy("feed", "_b").orderBy("_at", "_k")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     local = (stacked.withColumn("_near", F.min("_m").over(ahead)).where(F.col("_k") == 0)
-             .select("feed", "_b", F.col("_at").alias("seq"), "_near"))
+             .select("feed", "_b", F.col("_at").alias("seq"), "_near", *keep))
 
-    found = join_on(local, carry, ["feed", "_b"], "left")
+    found = join_on(local, broadcast_if_small(carry), ["feed", "_b"], "left")
     chosen = F.coalesce(F.col("_near"), F.col("_carry"))
-    return found.where(chosen.isNotNull()).select("feed", "seq", chosen["b"].alias("batch_id"))
+    return found.where(chosen.isNotNull()).select("feed", "seq", chosen["b"].alias("batch_id"), *keep)
+
+
+def delivery_latency(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each commit that delivered offsets: how many, and how long the oldest of them waited.
+
+    ``max_wait_us`` is the commit time minus the earliest stamp among the records
+    it delivered.  Columns: feed, batch_id, committed_at, offsets, first_timestamp,
+    max_wait_us.
+    """
+    delivered = consume_by_commits(log, commits, keep=("timestamp",))
+    per_commit = delivered.groupBy("feed", "batch_id").agg(
+        F.count(F.lit(1)).alias("offsets"), F.min("timestamp").alias("first_timestamp"))
+    times = broadcast_if_small(commits.select("feed", "batch_id", "committed_at"))
+    out = per_commit.join(times, ["feed", "batch_id"])
+    wait = F.unix_micros(F.col("committed_at")) - F.unix_micros(F.col("first_timestamp"))
+    return out.select("feed", "batch_id", "committed_at", "offsets", "first_timestamp", wait.alias("max_wait_us"))
 
 
 def feed_lag(log: DataFrame, commits: DataFrame) -> DataFrame:

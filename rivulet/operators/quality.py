@@ -110,3 +110,18 @@ def unknown_feed_references(spark, tables: dict[str, DataFrame], feeds: DataFram
     known = broadcast_if_small(feeds.select("feed").distinct())
     unknown = counts.join(known, "feed", "left_anti")
     return unknown.select("table_name", "feed", F.col("rows").cast("bigint"))
+
+
+def payload_keys(records: DataFrame) -> DataFrame:
+    """``(feed, day, key, records)``: clean JSON-object records per feed and UTC day carrying each top-level key.
+
+    A change in the keys a feed's records carry shows a producer changing its record
+    shape.  Only lines that are one JSON object count; a key repeated inside one
+    object counts once.
+    """
+    from rivulet.functions.time import utc_date
+
+    clean = classify_lines(records.select("record_id", "feed", "received_at", "rsvp")).where(F.col("reason").isNull())
+    keys = clean.select("feed", utc_date(F.col("received_at")).alias("day"),
+                        F.explode(F.array_distinct(F.json_object_keys("rsvp"))).alias("key"))
+    return keys.groupBy("feed", "day", "key").agg(F.count(F.lit(1)).alias("records"))

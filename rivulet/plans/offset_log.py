@@ -277,3 +277,27 @@ def http_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
     numbered = off.assign_offsets(capture_lines(captures), ["timestamp", "capture_id", "line_no"])
     write_log(numbered.select("feed", "seq", "timestamp", F.col("rsvp").alias("value")), f"{root}/log")
     return read_log(spark, f"{root}/log").select(*off.LOG_COLUMNS)
+
+
+def commit_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long records waited in the log before the commit that delivered them."""
+    return off.delivery_latency(read_table(spark, base_dir, "offset_log"), read_table(spark, base_dir, "feed_commits"))
+
+
+COMMIT_LATENCY_SQL = """
+WITH pm AS (
+  SELECT feed, batch_id, committed, committed_at,
+         max(committed) OVER (PARTITION BY feed ORDER BY batch_id
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM feed_commits),
+acc AS (
+  SELECT feed, batch_id, committed, committed_at,
+         coalesce(max(committed) OVER (PARTITION BY feed ORDER BY batch_id
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS prev
+  FROM pm WHERE earlier IS NULL OR committed >= earlier),
+d AS (SELECT DISTINCT feed, seq, "timestamp" FROM offset_log)
+SELECT acc.feed, acc.batch_id, acc.committed_at, count(*) AS offsets, min(d."timestamp") AS first_timestamp,
+       epoch_us(acc.committed_at) - epoch_us(min(d."timestamp")) AS max_wait_us
+FROM d JOIN acc ON acc.feed = d.feed AND d.seq > acc.prev AND d.seq <= acc.committed
+GROUP BY acc.feed, acc.batch_id, acc.committed_at
+"""

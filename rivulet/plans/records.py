@@ -161,3 +161,8 @@ SELECT record_id, feed, received_at, epoch_us(m) - epoch_us(received_at) AS late
   FROM (SELECT DISTINCT record_id, feed, received_at FROM feed_records))
 WHERE epoch_us(m) - epoch_us(received_at) > 600000000
 """
+
+
+def key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level JSON keys of each feed's clean records, counted per UTC day."""
+    return quality.payload_keys(_records(spark, base_dir))

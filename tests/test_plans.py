@@ -166,3 +166,29 @@ def test_quarantine_matches_line_rules(spark, odd_dir):
     want = [(r.record_id, r.feed, reason(r.rsvp)) for r in recs.itertuples()]
     want = pd.DataFrame([w for w in want if w[2] is not None], columns=["record_id", "feed", "reason"])
     assert_same_rows(records.quarantine_lines(spark, odd_dir).toPandas(), want)
+
+
+def test_key_drift_brute_force(spark, odd_dir):
+    import json
+
+    recs = pd.read_parquet(f"{odd_dir}/feed_records.parquet").drop_duplicates("record_id")
+    counts = {}
+    for r in recs.itertuples():
+        if r.rsvp is None or re.fullmatch("[ \t\r\n]*", r.rsvp):
+            continue
+        try:
+            value = json.loads(r.rsvp, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            day = pd.Timestamp(r.received_at).tz_convert("UTC").date()
+            for key in set(value):
+                counts[(r.feed, day, key)] = counts.get((r.feed, day, key), 0) + 1
+    want = pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["feed", "day", "key", "records"])
+    assert_same_rows(records.key_drift(spark, odd_dir).toPandas(), want)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_commit_latency_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(offset_log.commit_latency(spark, folder).toPandas(), duck(folder, offset_log.COMMIT_LATENCY_SQL))
