@@ -48,7 +48,7 @@ def scratch() -> Path:
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL over the tables of ``sf_dir`` registered as views."""
+    """Run SQL stating an expected result over the tables of ``sf_dir``, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in Path(sf_dir).glob("*.parquet"):

@@ -1,4 +1,4 @@
-"""Jobs over the feed tables, compared with their reference SQL (DuckDB) or a brute-force version."""
+"""Jobs over the feed tables, compared with SQL stating the expected result (run in DuckDB) or a brute-force version."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ WITH_SQL = [
 
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder).toPandas(), duck(folder, sql))
 
