@@ -4,21 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import json
+
 from rivulet.operators.generator import generated_rows, validate_generators
+from rivulet.sources import register_sources
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 from rivulet.streaming.archive import await_batches
 from rivulet.streaming.generator import (
     generator_specs,
     generator_stream,
+    run_options,
     run_generators_with_restart,
     start_generators,
 )
 
 
 def generator_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every accepted generator feed's bounded, seeded run."""
-    return generated_rows(read_table(spark, base_dir, "feeds"))
+    """Every accepted generator feed's bounded, seeded run, read through the ``random_alpha`` source.
+
+    Feeds whose ``len`` option the source would refuse give no rows (see
+    :func:`generator_option_checks`).  One source makes all feeds' rows, in slices
+    of about 100,000 rows per task.
+    """
+    specs = [s for s in generator_specs(read_table(spark, base_dir, "feeds")) if (s["num_rows"] or 0) > 0]
+    if not specs:
+        return generated_rows(read_table(spark, base_dir, "feeds"))
+    total = sum(s["num_rows"] for s in specs)
+    register_sources(spark)
+    reader = (spark.read.format("random_alpha").option("feeds", json.dumps(run_options(specs)))
+              .option("rowId", "true").option("numPartitions", str(max(8, -(-total // 100_000)))))
+    return reader.load().select("feed", "row_id", "timestamp", "value")
 
 
 GENERATOR_RUNS_SQL = """

@@ -71,7 +71,11 @@ def decode_from(df: DataFrame, fmt: str) -> DataFrame:
 def write_archive(df: DataFrame, path: str, fmt: str = "json", partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> None:
     """Write ``df`` as an archive folder.  ``partition_by`` makes one subfolder per value."""
-    writer = encode_for(df, fmt).write.format(fmt).options(**archive_options(fmt)).mode(mode)
+    rows = encode_for(df, fmt)
+    if partition_by:
+        # Adaptive execution gathers each partition value into few files and splits large ones.
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.format(fmt).options(**archive_options(fmt)).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

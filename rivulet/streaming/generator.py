@@ -23,15 +23,8 @@ def generator_specs(feeds: DataFrame) -> list[Row]:
     return gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows", "start_at").collect()
 
 
-def generator_stream(spark: SparkSession, specs: list[Row], length: int | None = None, bounded: bool = True,
-                     pace_from_ms: int | None = None, run_seconds: float | None = None,
-                     partitions: int = 8) -> DataFrame:
-    """One ``random_alpha`` stream making every listed feed's rows: ``feed, row_id, timestamp, value``.
-
-    ``length`` overrides each feed's own ``len``.  A bounded run with ``pace_from_ms``
-    and ``run_seconds`` is released over about that many seconds from that instant.
-    """
-    register_sources(spark)
+def run_options(specs: list[Row], length: int | None = None, bounded: bool = True) -> list[dict]:
+    """The ``feeds`` option of ``random_alpha`` for these registry rows."""
     runs = []
     for spec in specs:
         rate = spec["rows_per_second"] or DEFAULT_ROWS_PER_SECOND
@@ -42,6 +35,19 @@ def generator_stream(spark: SparkSession, specs: list[Row], length: int | None =
             if spec["start_at"] is not None:
                 run["startTimestamp"] = spec["start_at"].isoformat()
         runs.append(run)
+    return runs
+
+
+def generator_stream(spark: SparkSession, specs: list[Row], length: int | None = None, bounded: bool = True,
+                     pace_from_ms: int | None = None, run_seconds: float | None = None,
+                     partitions: int = 8) -> DataFrame:
+    """One ``random_alpha`` stream making every listed feed's rows: ``feed, row_id, timestamp, value``.
+
+    ``length`` overrides each feed's own ``len``.  A bounded run with ``pace_from_ms``
+    and ``run_seconds`` is released over about that many seconds from that instant.
+    """
+    register_sources(spark)
+    runs = run_options(specs, length, bounded)
     reader = (spark.readStream.format("random_alpha").option("feeds", json.dumps(runs))
               .option("rowId", "true").option("numPartitions", str(partitions)))
     if bounded and pace_from_ms is not None and run_seconds:

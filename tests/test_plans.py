@@ -192,3 +192,16 @@ def test_key_drift_brute_force(spark, odd_dir):
 def test_commit_latency_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(offset_log.commit_latency(spark, folder).toPandas(), duck(folder, offset_log.COMMIT_LATENCY_SQL))
+
+
+def test_generator_source_equals_column_form(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.generator import generated_rows
+    from rivulet.sources.tables import read_table
+
+    via_source = generator.generator_runs(spark, sf001)
+    via_columns = generated_rows(read_table(spark, sf001, "feeds"))
+    assert via_source.count() == via_columns.count()
+    assert via_source.exceptAll(via_columns).count() == 0
+    assert via_source.where(F.col("value").isNull()).count() == 0
