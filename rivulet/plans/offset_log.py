@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import offsets as off
 from rivulet.operators.captures import capture_failures, capture_lines
 from rivulet.operators.landings import landed_lines
-from rivulet.operators.log_store import read_log, replace_log, write_log
+from rivulet.operators.log_store import publish_log, read_log, write_log
 from rivulet.operators.records import distinct_records
 from rivulet.functions.time import wall_clock_as_utc
 from rivulet.session import run_dir
@@ -59,7 +59,7 @@ def append_records_to_log(spark: SparkSession, base_dir: str, batch: int = 1) ->
     rows = numbered.select("feed", "seq", "record_id", F.col("received_at").alias("timestamp"),
                            F.col("rsvp").alias("value"), F.lit(batch).alias("batch"))
     path = run_dir(spark, "offset-log")
-    write_log(rows, path, extra_partitions=("batch",))
+    write_log(rows, path, mode="overwrite", extra_partitions=("batch",))
     written = spark.read.schema("feed STRING, seq BIGINT, record_id BIGINT, timestamp TIMESTAMP, value STRING, "
                                 "batch INT").parquet(path)
     return written.where(F.col("batch") == batch).select("feed", "seq", "record_id")
@@ -130,17 +130,17 @@ FROM range_requests r LEFT JOIN b ON b.feed = r.feed
 
 
 def trim_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trim a working copy of the log by the commits and write it back in place.
+    """Trim a working copy of the log by the commits and publish the result as the log's new version.
 
     Out-of-order commits are written to a side table next to the log and never
     move a feed's committed offset.  Returns the log as it is after the trim.
     """
     root = run_dir(spark, "trim")
     log_path, rejected_path = f"{root}/log", f"{root}/rejected_commits"
-    write_log(read_table(spark, base_dir, "offset_log"), log_path)
+    publish_log(read_table(spark, base_dir, "offset_log"), log_path)
     commits = read_table(spark, base_dir, "feed_commits")
-    off.commit_order_violations(commits).write.mode("overwrite").parquet(rejected_path)
-    replace_log(off.trim_committed(read_log(spark, log_path), commits), log_path)
+    off.commit_order_violations(commits).write.parquet(rejected_path)
+    publish_log(off.trim_committed(read_log(spark, log_path), commits), log_path)
     return read_log(spark, log_path).select(*off.LOG_COLUMNS)
 
 
@@ -168,8 +168,8 @@ WHERE committed < previous_max
 def merge_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collapse rows that retried writes repeated, writing the merged log in place of a working copy."""
     log_path = f"{run_dir(spark, 'merge')}/log"
-    write_log(read_table(spark, base_dir, "offset_log"), log_path)
-    replace_log(off.distinct_log(read_log(spark, log_path)), log_path)
+    publish_log(read_table(spark, base_dir, "offset_log"), log_path)
+    publish_log(off.distinct_log(read_log(spark, log_path)), log_path)
     return read_log(spark, log_path).select(*off.LOG_COLUMNS)
 
 
@@ -255,13 +255,13 @@ FROM b
 def landed_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frame, stamp and number the landed files' lines straight into a log partitioned by feed.
 
-    The log is written with overwrite, so running the job again gives the same log
-    instead of adding rows.
+    The rows are published as a new version of the log, so running the job again
+    gives the same log instead of adding rows.
     """
     lines = landed_lines(read_table(spark, base_dir, "landed_files"), keep_landed_at=True)
     numbered = off.assign_offsets(lines, ["landed_at", "file_id", "line_no"])
     log_path = f"{run_dir(spark, 'landed-log')}/log"
-    write_log(numbered.select("feed", "seq", "timestamp", F.col("rsvp").alias("value")), log_path)
+    publish_log(numbered.select("feed", "seq", "timestamp", F.col("rsvp").alias("value")), log_path)
     return read_log(spark, log_path).select(*off.LOG_COLUMNS)
 
 
@@ -273,9 +273,9 @@ def http_into_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     captures = read_table(spark, base_dir, "feed_captures")
     root = run_dir(spark, "http-log")
-    capture_failures(captures).write.mode("overwrite").parquet(f"{root}/failed_captures")
+    capture_failures(captures).write.parquet(f"{root}/failed_captures")
     numbered = off.assign_offsets(capture_lines(captures), ["timestamp", "capture_id", "line_no"])
-    write_log(numbered.select("feed", "seq", "timestamp", F.col("rsvp").alias("value")), f"{root}/log")
+    publish_log(numbered.select("feed", "seq", "timestamp", F.col("rsvp").alias("value")), f"{root}/log")
     return read_log(spark, f"{root}/log").select(*off.LOG_COLUMNS)
 
 

@@ -21,7 +21,7 @@ RECORD_COLUMNS = ["record_id", "feed", "received_at", "rsvp", "source", "line_no
 def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep one row per record id, written as a table; returns the table read back."""
     path = f"{run_dir(spark, 'records')}/distinct_records"
-    distinct_records(_records(spark, base_dir)).write.mode("overwrite").parquet(path)
+    distinct_records(_records(spark, base_dir)).write.parquet(path)
     return spark.read.parquet(path).select(*RECORD_COLUMNS)
 
 
@@ -57,8 +57,8 @@ def quarantine_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     # Classify once (the JSON check is the costly part), then split the written result.
     quality.classify_lines(_records(spark, base_dir)).write.parquet(f"{root}/classified")
     classified = spark.read.parquet(f"{root}/classified")
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/clean")
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantined")
+    classified.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{root}/clean")
+    classified.where(F.col("reason").isNotNull()).write.parquet(f"{root}/quarantined")
     return spark.read.parquet(f"{root}/quarantined").select("record_id", "feed", "reason")
 
 

@@ -150,3 +150,16 @@ def test_log_integrity_counts(spark):
     log = _log(spark, [("a", 3, "x"), ("a", 4, "x"), ("a", 4, "x"), ("a", 7, "x")])
     r = off.log_integrity(log).first()
     assert (r.min_seq, r.max_seq, r.offsets, r.missing, r.repeated_rows) == (3, 7, 3, 2, 1)
+
+
+def test_published_versions_keep_the_old_log(spark, scratch):
+    from rivulet.operators.log_store import log_versions, publish_log, read_log
+
+    path = str(scratch / "log")
+    log = _log(spark, [("a", i, str(i)) for i in range(10)])
+    assert publish_log(log, path) == 1
+    trimmed = off.trim_committed(read_log(spark, path), _commits(spark, [("a", 0, 4)]))
+    assert publish_log(trimmed, path) == 2
+    assert log_versions(spark, path) == [1, 2]
+    assert sorted(r.seq for r in read_log(spark, path).collect()) == list(range(5, 10))
+    assert spark.read.parquet(f"{path}/version=1").count() == 10
