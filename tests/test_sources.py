@@ -73,6 +73,7 @@ def test_generator_stream_restart_keeps_every_row_once(spark, scratch):
 
 
 def test_http_lines_over_files(spark, scratch):
+    # Made-up feed bodies with a BOM, mixed line ends and broken UTF-8.
     (scratch / "a.txt").write_bytes(b"\xef\xbb\xbfa\nb\r\nc\rd\n\ne\n")
     (scratch / "b.txt").write_bytes(b"x\xff\xfey\nlast")
     urls = f"file://{scratch}/a.txt,\nfile://{scratch}/b.txt"
@@ -105,12 +106,14 @@ def _reply(raw: bytes) -> http.client.HTTPResponse:
 
 
 def test_chunked_reply_with_split_character():
+    # Made-up chunked reply that splits "é" between two chunks.
     raw = (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
            b"3\r\na\n\xc3\r\n5\r\n\xa9\r\n\nb\r\n0\r\n\r\n")
     assert [line for _, line in response_lines(_reply(raw))] == ["a", "é", "", "b"]
 
 
 def test_error_status_is_refused():
+    # Made-up error reply.
     raw = b"HTTP/1.1 500 Server Error\r\nContent-Length: 9\r\n\r\n<h1>x</h1>"
     with pytest.raises(FetchError):
         list(response_lines(_reply(raw)))
