@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_made = threading.local()
+
 
 def build_session(app_name: str = "rivulet", master: str | None = None, **conf: str) -> SparkSession:
     """Return a session with the settings the jobs assume.
@@ -52,4 +57,31 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under :func:`shared_dir` for one run of a job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    for scope in getattr(_made, "scopes", []):
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete, on leaving, the working folders that :func:`run_dir` handed out inside the block.
+
+    Only folders made by this thread inside the block are removed, so a long-running
+    stream that writes working tables every micro-batch does not fill the shared
+    folder.  Every DataFrame reading them must be consumed before the block ends.
+    """
+    scopes = getattr(_made, "scopes", None)
+    if scopes is None:
+        scopes = _made.scopes = []
+    made: list[str] = []
+    scopes.append(made)
+    try:
+        yield made
+    finally:
+        scopes.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rivulet.operators.offsets import assign_offsets
+from rivulet.session import working_tables
 
 LOG_SCHEMA = ("feed STRING, seq BIGINT, record_id BIGINT, timestamp TIMESTAMP, rsvp STRING, batch BIGINT")
 
@@ -35,6 +36,13 @@ def number_batch(batch: DataFrame, batch_id: int, log_path: str, order_cols: lis
     spark = batch.sparkSession
     # Several jobs read the micro-batch; keep it rather than re-run the stream's plan for each.
     batch = batch.persist()
+    with working_tables(spark):
+        _number_into_log(spark, batch, batch_id, log_path, order_cols)
+    batch.unpersist()
+
+
+def _number_into_log(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str,
+                     order_cols: list[str]) -> None:
     earlier = _read_log(spark, log_path).where(F.col("batch") < batch_id)
     bases = earlier.groupBy("feed").agg(F.max("seq").alias("base"))
     numbered = assign_offsets(batch, order_cols, base=bases)
@@ -45,7 +53,6 @@ def number_batch(batch: DataFrame, batch_id: int, log_path: str, order_cols: lis
     # run of feeds in order and a one-feed read skips the rest by row-group statistics.
     (rows.sortWithinPartitions("feed", "seq").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
-    batch.unpersist()
 
 
 def start_offset_stream(records: DataFrame, log_path: str, checkpoint: str,

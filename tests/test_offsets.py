@@ -163,3 +163,22 @@ def test_published_versions_keep_the_old_log(spark, scratch):
     assert log_versions(spark, path) == [1, 2]
     assert sorted(r.seq for r in read_log(spark, path).collect()) == list(range(5, 10))
     assert spark.read.parquet(f"{path}/version=1").count() == 10
+
+
+def test_working_tables_are_removed_after_the_block(spark):
+    import os
+
+    from rivulet.session import run_dir, working_tables
+
+    raw = spark.createDataFrame([("f", i) for i in range(50)], "feed STRING, n BIGINT")
+    outside = run_dir(spark, "kept")
+    spark.range(3).write.parquet(outside)
+    with working_tables(spark) as made:
+        n = off.assign_offsets(raw, ["n"]).count()
+    assert n == 50 and made and outside not in made
+
+    def local(path):
+        return path.split(":", 1)[1] if path.startswith("file:") else path
+
+    assert not any(os.path.exists(local(p)) for p in made)
+    assert os.path.exists(local(outside))
