@@ -63,3 +63,24 @@ def test_stream_archive_rerun_adds_nothing(spark, scratch):
     again = run_archive(stream, str(scratch / "a"), str(scratch / "cp"), "json")
     assert (first, again) == (50, 0)
     assert read_archive(spark, str(scratch / "a"), SCHEMA, "json").count() == 50
+
+
+def test_capture_stream_archive_and_failures(spark, scratch):
+    from rivulet.sources.tables import FEED_TABLES
+    from rivulet.streaming.captures import archive_capture_stream
+
+    # Made-up captures: a success with two lines, an error page, a timeout and an empty 204.
+    rows = [(1, "f", "u", 1, STAMP, 1704067207000, 200, "application/json", bytearray(b"a\r\nb")),
+            (2, "f", "u", 2, STAMP, None, 500, "text/html", bytearray(b"<h1>oops</h1>")),
+            (3, "f", "u", 1, STAMP, None, None, None, None),
+            (4, "g", "v", 1, STAMP, None, 204, None, bytearray(b""))]
+    spark.createDataFrame(rows, FEED_TABLES["feed_captures"]).write.parquet(str(scratch / "in"))
+    stream = spark.readStream.schema(FEED_TABLES["feed_captures"]).parquet(str(scratch / "in"))
+    args = (str(scratch / "arch"), str(scratch / "failed"), str(scratch / "cp"))
+    archive_capture_stream(stream, *args)
+    assert archive_capture_stream(stream, *args, show_schema=False) == 0
+    got = read_archive(spark, str(scratch / "arch"), "timestamp TIMESTAMP, rsvp STRING", "json").collect()
+    assert sorted(r.rsvp for r in got) == ["a", "b"]
+    assert {r.timestamp.replace(tzinfo=None) for r in got} == {dt.datetime(2024, 1, 1, 0, 0, 7)}
+    failed = {r.capture_id: r.reason for r in spark.read.parquet(str(scratch / "failed")).collect()}
+    assert failed == {2: "http_error", 3: "timeout"}

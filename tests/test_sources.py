@@ -164,3 +164,21 @@ def test_preview_random_prints_batches(spark):
             query.awaitTermination(0.5)
     finally:
         query.stop()
+
+
+def test_recorded_replies_with_details(spark, scratch):
+    # Made-up recorded replies: a chunked success, an error page and an empty recording (no reply).
+    (scratch / "ok.http").write_bytes(b"HTTP/1.1 200 OK\r\nDate: Mon, 01 Jan 2024 00:00:07 GMT\r\n"
+                                      b"Transfer-Encoding: chunked\r\n\r\n3\r\na\n\xc3\r\n5\r\n\xa9\r\n\nb\r\n0\r\n\r\n")
+    (scratch / "err.http").write_bytes(b"HTTP/1.1 503 Busy\r\nContent-Length: 12\r\n\r\n<h1>busy</h1>"[:-1])
+    (scratch / "none.http").write_bytes(b"")
+    urls = ",".join(f"file://{scratch}/{n}.http" for n in ("ok", "err", "none"))
+    rows = (spark.read.format("http_lines").option("urls", urls).option("recorded", "true")
+            .option("details", "true").load().collect())
+    ok = sorted((r.line_no, r.rsvp, r.timestamp.replace(tzinfo=None).isoformat()) for r in rows if r.error is None)
+    assert ok == [(1, "a", "2024-01-01T00:00:07"), (2, "é", "2024-01-01T00:00:07"),
+                  (3, "", "2024-01-01T00:00:07"), (4, "b", "2024-01-01T00:00:07")]
+    failed = {r.url.rsplit("/", 1)[1]: (r.status, r.error, r.rsvp) for r in rows if r.error is not None}
+    assert failed == {"err.http": (503, "http_error", None), "none.http": (None, "no_reply", None)}
+    with pytest.raises(Exception):
+        spark.read.format("http_lines").option("urls", urls).option("recorded", "true").load().collect()
