@@ -9,7 +9,6 @@ from rivulet.operators import offsets as off
 from rivulet.operators.captures import capture_failures, capture_lines
 from rivulet.operators.landings import landed_lines
 from rivulet.operators.log_store import publish_log, read_log, write_log
-from rivulet.operators.records import distinct_records
 from rivulet.functions.time import wall_clock_as_utc
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
