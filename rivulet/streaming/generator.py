@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ast
 import json
 import time
 
@@ -82,15 +83,40 @@ def run_generators_with_restart(spark: SparkSession, feeds: DataFrame, path: str
         first.awaitTermination(0.1)
     first.stop()
     batches = len([p for p in first.recentProgress if p.numInputRows > 0])
-    time.sleep(max(0.0, anchor / 1000 + run_seconds + 0.5 - time.time()))
-    second = start({"availableNow": True})
-    second.awaitTermination()
+    # Resume on the same checkpoint and run until every feed's offset reaches its row
+    # count.  (An available-now trigger is not used here: after a stop that left a planned
+    # batch uncommitted, it re-runs that batch and ends there.)
+    second = start({"processingTime": "200 milliseconds"})
+    wanted = {s["feed"]: s["num_rows"] for s in specs}
+    deadline = time.time() + max(120.0, 10 * run_seconds)
+    while second.isActive and time.time() < deadline:
+        if _reached(second, wanted):
+            break
+        second.awaitTermination(0.2)
+    second.stop()
     for q in (first, second):
         if q.exception() is not None:
             raise q.exception()
+    if not _reached(second, wanted):
+        raise RuntimeError("the generator streams did not reach their row counts in time")
     return batches + len([p for p in second.recentProgress if p.numInputRows > 0])
 
 
+def _reached(query: StreamingQuery, wanted: dict[str, int]) -> bool:
+    """Whether the last committed batch of ``query`` ends at ``wanted`` rows for every feed."""
+    progress = query.lastProgress
+    if not progress or not progress.get("sources"):
+        return False
+    end = progress["sources"][0].get("endOffset")
+    if isinstance(end, str):
+        try:
+            end = json.loads(end)
+        except ValueError:
+            end = ast.literal_eval(end)
+    rows = (end or {}).get("rows", {})
+    return all(int(rows.get(feed, -1)) >= n for feed, n in wanted.items())
+
+
 def start_generators(spark: SparkSession, feeds: DataFrame, sink: str, path: str | None = None,
                      checkpoint: str | None = None, length: int | None = None,
                      options: dict | None = None) -> StreamingQuery:

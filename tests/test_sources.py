@@ -65,9 +65,13 @@ def test_generator_stream_restart_keeps_every_row_once(spark, scratch):
     while not [p for p in q.recentProgress if p.numInputRows > 0]:
         q.awaitTermination(0.1)
     q.stop()
-    time.sleep(max(0.0, int(opts["paceFrom"]) / 1000 + 2.5 - time.time()))
-    q = start({"availableNow": True})
-    q.awaitTermination()
+    # Resume with a processing-time trigger until every row is in (an available-now run
+    # after a stop that left a planned batch uncommitted ends after re-running that batch).
+    q = start({"processingTime": "100 milliseconds"})
+    deadline = time.time() + 120
+    while time.time() < deadline and spark.read.parquet(str(scratch / "out")).count() < 600:
+        q.awaitTermination(0.5)
+    q.stop()
     got = spark.read.parquet(str(scratch / "out"))
     assert got.count() == 600 and got.select("row_id").distinct().count() == 600
 
