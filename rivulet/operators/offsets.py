@@ -22,6 +22,9 @@ LOG_COLUMNS = ["feed", "seq", "timestamp", "value"]
 # bucket per this many offsets, and a bucket holds at most this many log rows.
 RANGE_BUCKET = 4096
 
+# Planned micro-batches made per task slice of one feed's backlog.
+PLAN_SLICE = 10_000
+
 
 def distinct_log(log: DataFrame) -> DataFrame:
     """One row per ``(feed, seq)``; rows a retried write repeated are identical."""
@@ -247,8 +250,14 @@ def drain_plan(log: DataFrame, commits: DataFrame, batch_size: int = 1000) -> Da
     tops = log.groupBy("feed").agg(F.max("seq").alias("_L")).join(committed, "feed", "left") \
               .withColumn("_c", F.coalesce(F.col("committed"), F.lit(-1)))
     tops = tops.where(F.col("_L") > F.col("_c"))
-    n = F.ceil((F.col("_L") - F.col("_c")) / F.lit(batch_size))
-    plan = tops.select("feed", "_c", "_L", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("batch_no"))
+    n = F.ceil((F.col("_L") - F.col("_c")) / F.lit(batch_size)).cast("bigint")
+    # Batch numbers are made in slices spread over tasks, so a huge backlog is not
+    # expanded by the one task that holds its feed.
+    slices = tops.select("feed", "_c", "_L", n.alias("_n")).withColumn(
+        "_s", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / PLAN_SLICE))))
+    slices = slices.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), "feed", "_s")
+    plan = slices.select("feed", "_c", "_L", F.explode(F.sequence(
+        F.col("_s") * PLAN_SLICE, F.least(F.col("_n"), (F.col("_s") + 1) * PLAN_SLICE) - 1)).alias("batch_no"))
     plan = plan.select("feed", "batch_no",
                        (F.col("_c") + F.col("batch_no") * batch_size).alias("start_offset"),
                        F.least(F.col("_L"), F.col("_c") + (F.col("batch_no") + 1) * batch_size).alias("end_offset"))
