@@ -14,6 +14,10 @@ from rivulet.operators.generator import DEFAULT_ROWS_PER_SECOND, length_option_p
 from rivulet.sources import register_sources
 
 
+# Most generator feeds one source serves; their settings travel in the source's options.
+MAX_GENERATOR_FEEDS = 10_000
+
+
 def generator_specs(feeds: DataFrame) -> list[Row]:
     """The accepted generator feeds' settings.
 
@@ -21,7 +25,11 @@ def generator_specs(feeds: DataFrame) -> list[Row]:
     only parameterizes the sources, whose rows are made by executor tasks.
     """
     gens = feeds.where((F.col("kind") == "generated") & length_option_problem(F.col("len_option")).isNull())
-    return gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows", "start_at").collect()
+    specs = gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows", "start_at") \
+                .limit(MAX_GENERATOR_FEEDS + 1).collect()
+    if len(specs) > MAX_GENERATOR_FEEDS:
+        raise ValueError(f"more than {MAX_GENERATOR_FEEDS} generator feeds: run them in groups")
+    return specs
 
 
 def run_options(specs: list[Row], length: int | None = None, bounded: bool = True) -> list[dict]:
