@@ -88,16 +88,17 @@ def log_bounds(log: DataFrame) -> DataFrame:
     return log.groupBy("feed").agg(F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"))
 
 
-def serve_range_requests(log: DataFrame, requests: DataFrame,
-                         bucket: int = RANGE_BUCKET) -> DataFrame:
+def serve_range_requests(log: DataFrame, requests: DataFrame, bucket: int = RANGE_BUCKET,
+                         bounds: DataFrame | None = None) -> DataFrame:
     """Answer many per-feed range reads ``(start_offset, end_offset]`` at once.
 
     Each request is clipped to what its feed's log holds and cut into offset
     buckets; the log is matched on ``(feed, bucket)``, so a long read is spread
     over many tasks and no read is compared with the whole feed.
+    ``bounds`` may pass in an already counted :func:`log_bounds` of the log.
     Columns: request_id, feed, seq, timestamp, value.
     """
-    bounds = broadcast_if_small(log_bounds(log))
+    bounds = bounds if bounds is not None else broadcast_if_small(log_bounds(log))
     req = requests.select("request_id", "feed",
                           F.coalesce(F.col("start_offset"), F.lit(-1)).alias("_start"),
                           F.col("end_offset").alias("_end"))
@@ -118,8 +119,9 @@ def serve_range_requests(log: DataFrame, requests: DataFrame,
 def classify_range_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Say for each request whether it is ``unknown_feed``, ``empty``, ``clipped`` or ``ok``,
     with the number of offsets it returns."""
-    served = serve_range_requests(log, requests).groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
     bounds = broadcast_if_small(log_bounds(log))
+    served = serve_range_requests(log, requests, bounds=bounds).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_rows"))
     req = requests.join(bounds, "feed", "left").join(served, "request_id", "left")
     start = F.coalesce(F.col("start_offset"), F.lit(-1))
     status = (F.when(F.col("max_seq").isNull(), F.lit("unknown_feed"))
@@ -222,19 +224,22 @@ def delivery_latency(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def feed_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per feed: latest offset, committed offset, offsets still pending and log rows still pending."""
-    latest = latest_offsets(log, commits)
+    """Per feed: latest offset, committed offset, offsets still pending and log rows still pending.
+
+    One pass over the log: each distinct offset meets its feed's (broadcast) commit.
+    """
     committed = committed_offsets(commits)
-    pending = (distinct_log(log.select("feed", "seq"))
-               .join(broadcast_if_small(committed), "feed", "left")
-               .where(F.col("seq") > F.coalesce(F.col("committed"), F.lit(-1)))
-               .groupBy("feed").agg(F.count(F.lit(1)).alias("_rows")))
-    out = latest.join(committed, "feed", "left").join(pending, "feed", "left")
+    per_feed = (distinct_log(log.select("feed", "seq"))
+                .join(broadcast_if_small(committed), "feed", "left")
+                .groupBy("feed").agg(
+                    F.max("seq").alias("_log"),
+                    F.count(F.when(F.col("seq") > F.coalesce(F.col("committed"), F.lit(-1)), 1)).alias("_rows")))
+    out = per_feed.join(committed, "feed", "full_outer")
     c = F.coalesce(F.col("committed"), F.lit(-1)).cast("bigint")
+    latest = F.coalesce(F.col("_log"), F.when(F.col("committed") >= 0, F.col("committed"))).cast("bigint")
     return out.select(
-        "feed", "latest_offset", c.alias("committed"),
-        F.when(F.col("latest_offset").isNotNull(), F.greatest(F.lit(0), F.col("latest_offset") - c))
-         .cast("bigint").alias("pending_offsets"),
+        "feed", latest.alias("latest_offset"), c.alias("committed"),
+        F.when(latest.isNotNull(), F.greatest(F.lit(0), latest - c)).cast("bigint").alias("pending_offsets"),
         F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("pending_rows"))
 
 
@@ -243,13 +248,16 @@ def drain_plan(log: DataFrame, commits: DataFrame, batch_size: int = 1000) -> Da
 
     Batch ``k`` covers ``(c + k*size, min(L, c + (k+1)*size)]`` where ``c`` is the
     committed offset and ``L`` the latest in the log; ``rows`` counts the log
-    offsets inside.  Rows are counted by computing each offset's batch number, so
-    no range join is needed.
+    offsets inside.  One pass over the log gives each offset its batch number (no
+    range join); the per-batch counts also give ``L``.
     """
-    committed = committed_offsets(commits)
-    tops = log.groupBy("feed").agg(F.max("seq").alias("_L")).join(committed, "feed", "left") \
-              .withColumn("_c", F.coalesce(F.col("committed"), F.lit(-1)))
-    tops = tops.where(F.col("_L") > F.col("_c"))
+    committed = broadcast_if_small(committed_offsets(commits))
+    pending = (distinct_log(log.select("feed", "seq")).join(committed, "feed", "left")
+               .withColumn("_c", F.coalesce(F.col("committed"), F.lit(-1)))
+               .where(F.col("seq") > F.col("_c")))
+    counts = pending.groupBy("feed", "_c", F.floor((F.col("seq") - F.col("_c") - 1) / batch_size).alias("batch_no")) \
+                    .agg(F.count(F.lit(1)).alias("rows"), F.max("seq").alias("_mx"))
+    tops = counts.groupBy("feed", "_c").agg(F.max("_mx").alias("_L"))
     n = F.ceil((F.col("_L") - F.col("_c")) / F.lit(batch_size)).cast("bigint")
     # Batch numbers are made in slices spread over tasks, so a huge backlog is not
     # expanded by the one task that holds its feed.
@@ -261,12 +269,7 @@ def drain_plan(log: DataFrame, commits: DataFrame, batch_size: int = 1000) -> Da
     plan = plan.select("feed", "batch_no",
                        (F.col("_c") + F.col("batch_no") * batch_size).alias("start_offset"),
                        F.least(F.col("_L"), F.col("_c") + (F.col("batch_no") + 1) * batch_size).alias("end_offset"))
-    small = broadcast_if_small(tops.select("feed", "_c", "_L"))
-    counts = (distinct_log(log.select("feed", "seq")).join(small, "feed")
-              .where((F.col("seq") > F.col("_c")) & (F.col("seq") <= F.col("_L")))
-              .groupBy("feed", F.floor((F.col("seq") - F.col("_c") - 1) / batch_size).alias("batch_no"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    out = plan.join(counts, ["feed", "batch_no"], "left")
+    out = plan.join(counts.select("feed", "batch_no", "rows"), ["feed", "batch_no"], "left")
     return out.select("feed", F.col("batch_no").cast("bigint"), F.col("start_offset").cast("bigint"),
                       F.col("end_offset").cast("bigint"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
