@@ -182,3 +182,16 @@ def test_working_tables_are_removed_after_the_block(spark):
 
     assert not any(os.path.exists(local(p)) for p in made)
     assert os.path.exists(local(outside))
+
+
+def test_empty_inputs(spark):
+    from rivulet.operators import arrivals
+
+    empty = spark.createDataFrame([], "record_id BIGINT, feed STRING, received_at TIMESTAMP, rsvp STRING")
+    assert off.assign_offsets(empty, ["received_at", "record_id"], distinct=True).count() == 0
+    assert arrivals.interarrival_gaps(empty).count() == 0
+    assert arrivals.late_landings(empty).count() == 0
+    no_log, no_commits = _log(spark, []), _commits(spark, [])
+    assert off.consume_by_commits(no_log, no_commits).count() == 0
+    assert off.drain_plan(no_log, no_commits).count() == 0
+    assert off.feed_lag(no_log, no_commits).count() == 0
