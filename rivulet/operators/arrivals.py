@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import utf8_length
 from rivulet.functions.time import arrival_second, micros_between, utc_date
+from rivulet.operators._util import broadcast_if_small
 from rivulet.operators.ordered import ordered_runs, previous_in_order, running_max_before
 from rivulet.operators.records import distinct_records
 
@@ -42,10 +43,26 @@ def gap_quantiles(gaps: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       F.col("_q")[2].alias("p99_us"))
 
 
-def approx_distinct_lines(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(feed, day, distinct_lines)``: HyperLogLog++ estimate of distinct non-null lines per UTC day."""
-    return records.groupBy("feed", utc_date(F.col("received_at")).alias("day")).agg(
-        F.approx_count_distinct("rsvp", rsd).alias("distinct_lines"))
+def approx_distinct_lines(records: DataFrame, rsd: float = 0.01, exact_below: int = 20_000) -> DataFrame:
+    """``(feed, day, distinct_lines)``: distinct non-null lines per feed and UTC day, cheaply.
+
+    Lines are compared by their MD5 digest, computed where the rows lie.  A
+    HyperLogLog++ sketch (``rsd``) estimates every group; Spark's sketch has no
+    sparse mode, so for small groups one register collision is already a large
+    relative error, and groups the sketch puts below ``exact_below`` are counted
+    exactly instead (a two-step distinct count over their digests only).  Large
+    groups keep the estimate, whose relative error is about ``rsd``.
+    """
+    keyed = records.select("feed", utc_date(F.col("received_at")).alias("day"),
+                           F.unhex(F.md5(F.col("rsvp"))).alias("_h"))
+    est = keyed.groupBy("feed", "day").agg(F.approx_count_distinct("_h", rsd).alias("_est"))
+    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select("feed", "day"))
+    exact = (keyed.where(F.col("_h").isNotNull()).join(small, ["feed", "day"], "left_semi")
+             .select("feed", "day", "_h").distinct().groupBy("feed", "day").agg(F.count(F.lit(1)).alias("_exact")))
+    out = est.join(exact, ["feed", "day"], "left")
+    small_group = F.col("_est") < exact_below
+    value = F.when(small_group, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
+    return out.select("feed", "day", value.cast("bigint").alias("distinct_lines"))
 
 
 def daily_volume(records: DataFrame) -> DataFrame:

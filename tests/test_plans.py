@@ -205,3 +205,36 @@ def test_generator_source_equals_column_form(spark, sf001):
     assert via_source.count() == via_columns.count()
     assert via_source.exceptAll(via_columns).count() == 0
     assert via_source.where(F.col("value").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_distinct_lines_estimate_within_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = duck(folder, "SELECT feed, CAST(received_at AS DATE) AS day, count(DISTINCT rsvp) AS n "
+                         "FROM feed_records GROUP BY ALL")
+    exact = {(r.feed, pd.Timestamp(r.day).date()): r.n for r in exact.itertuples()}
+    est = {(r.feed, r.day): r.distinct_lines for r in records.distinct_lines_per_day(spark, folder).collect()}
+    assert est.keys() == exact.keys()
+    close = 0
+    for key, n in exact.items():
+        assert abs(est[key] - n) <= 0.10 * n
+        close += abs(est[key] - n) <= 0.05 * n
+    assert close >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_gap_quantiles_rank_within_one_percent(spark, request, which):
+    import math
+
+    folder = request.getfixturevalue(which)
+    gaps = duck(folder, records.ARRIVAL_GAPS_SQL)
+    by_feed = {f: sorted(int(g) for g in grp["gap_us"].dropna()) for f, grp in gaps.groupby("feed")}
+    got = {r.feed: r for r in records.arrival_gap_quantiles(spark, folder).collect()}
+    assert set(got) == {f for f, g in by_feed.items() if g}
+    for feed, values in by_feed.items():
+        if not values:
+            continue
+        n = len(values)
+        for q, v in ((0.5, got[feed].p50_us), (0.9, got[feed].p90_us), (0.99, got[feed].p99_us)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n, (feed, q)

@@ -46,10 +46,12 @@ def test_approx_distinct_within_bounds(spark):
     rng = random.Random(1)
     rows = [(i, f"f{i % 3}", None, f"line-{rng.randint(0, 20000)}", None, None) for i in range(40000)]
     df = spark.createDataFrame(rows, RECORDS).withColumn("received_at", F.timestamp_seconds(F.lit(1709251200)))
-    est = {r.feed: r.distinct_lines for r in arrivals.approx_distinct_lines(df).collect()}
     exact = {r.feed: r.n for r in df.groupBy("feed").agg(F.countDistinct("rsvp").alias("n")).collect()}
+    counted = {r.feed: r.distinct_lines for r in arrivals.approx_distinct_lines(df).collect()}
+    assert counted == exact  # groups this small are counted exactly
+    sketched = {r.feed: r.distinct_lines for r in arrivals.approx_distinct_lines(df, exact_below=1).collect()}
     for feed, n in exact.items():
-        assert abs(est[feed] - n) <= 0.05 * n
+        assert abs(sketched[feed] - n) <= 0.05 * n
 
 
 def test_gap_quantiles_rank_error(spark):
