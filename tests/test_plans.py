@@ -238,3 +238,25 @@ def test_gap_quantiles_rank_within_one_percent(spark, request, which):
         for q, v in ((0.5, got[feed].p50_us), (0.9, got[feed].p90_us), (0.99, got[feed].p99_us)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n, (feed, q)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    jobs = [records.daily_volume, offset_log.number_events, archives.records_csv_round_trip,
+            records.per_second_arrivals]
+
+    def instants(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType)
+                else F.col(f.name).cast("string") for f in df.schema.fields]
+        return sorted(tuple(r) for r in df.select(cols).collect())
+
+    in_utc = [instants(job(spark, sf001)) for job in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = [instants(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert elsewhere == in_utc
