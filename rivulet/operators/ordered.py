@@ -26,6 +26,24 @@ from rivulet.session import run_dir
 RUN = "_run"
 POS = "_pos"
 
+# Input bytes (as the optimizer estimates them) per run, and the most runs used.
+TARGET_RUN_BYTES = 256 * 1024 * 1024
+MAX_RUNS = 100_000
+
+
+def suggested_runs(df: DataFrame) -> int:
+    """How many runs to cut ``df`` into: enough for about ``TARGET_RUN_BYTES`` each.
+
+    Uses the optimizer's size estimate of the plan (file sizes for a scan) and
+    never fewer than ``spark.sql.shuffle.partitions``.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: keep the session's setting
+        return floor
+    return max(floor, min(MAX_RUNS, size // TARGET_RUN_BYTES + 1))
+
 
 def ordered_runs(df: DataFrame, group_cols: list[str], order_cols: list,
                  num_runs: int | None = None, distinct: bool = False) -> DataFrame:
@@ -38,7 +56,7 @@ def ordered_runs(df: DataFrame, group_cols: list[str], order_cols: list,
     range partitioning, so it adds no shuffle.
     """
     spark = df.sparkSession
-    n = num_runs or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_runs or suggested_runs(df)
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(n, *keys)
     if distinct:

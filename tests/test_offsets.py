@@ -195,3 +195,13 @@ def test_empty_inputs(spark):
     assert off.consume_by_commits(no_log, no_commits).count() == 0
     assert off.drain_plan(no_log, no_commits).count() == 0
     assert off.feed_lag(no_log, no_commits).count() == 0
+
+
+def test_run_count_grows_with_input_size(spark, monkeypatch):
+    import rivulet.operators.ordered as ordered
+
+    df = spark.range(200_000).selectExpr("id", "repeat('x', 50) AS pad")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ordered.suggested_runs(df) == floor
+    monkeypatch.setattr(ordered, "TARGET_RUN_BYTES", 100_000)
+    assert ordered.suggested_runs(df) > floor
