@@ -6,13 +6,12 @@ the group would send a hot group, such as a feed carrying a third of all records
 to a single task.  Instead the rows are range-partitioned on the group and order
 keys together, so a hot group spreads over as many tasks as its size needs, then
 sorted inside each partition.  Each row is tagged with its partition (a *run*) and
-its position, and the result is checkpointed to the shared checkpoint folder so
-that every later pass sees the same runs.  A per-(run, group) summary, at most
-runs + groups rows, carries counts and boundary values from one run to the next.
-
-The tagged rows are kept as a compressed Parquet table in the shared checkpoint
-folder rather than an RDD checkpoint: the summary pass then reads only the three
-narrow key columns, and a lost executor loses nothing.
+its position, and the result is written once, as a compressed Parquet table in the
+shared checkpoint folder, so that every later pass sees the same runs (range
+bounds come from sampling and could differ between two executions), the summary
+pass reads only the narrow key columns, and a lost executor loses nothing.  A
+per-(run, group) summary, at most runs + groups rows, carries counts and boundary
+values from one run to the next.
 """
 
 from __future__ import annotations
