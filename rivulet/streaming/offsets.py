@@ -2,7 +2,8 @@
 
 Spark rejects ``row_number`` on a stream, so numbering happens in ``foreachBatch``:
 each micro-batch is numbered with :func:`rivulet.operators.offsets.assign_offsets`,
-starting after the highest offset that *earlier* batches wrote, and written to its
+starting after the highest offset that *earlier* batches wrote (kept per feed in a
+small table per batch, so a batch never scans the log), and written to its
 own ``batch=<id>`` partition of the log with dynamic partition overwrite, sorted by
 feed and offset inside.  A
 retried micro-batch therefore rewrites exactly its own rows, and a restart on the
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rivulet.operators.log_store import partition_numbers
 from rivulet.operators.offsets import assign_offsets
 from rivulet.session import working_tables
 
 LOG_SCHEMA = ("feed STRING, seq BIGINT, record_id BIGINT, timestamp TIMESTAMP, rsvp STRING, batch BIGINT")
+BASES_SCHEMA = "feed STRING, base BIGINT"
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -43,8 +46,12 @@ def number_batch(batch: DataFrame, batch_id: int, log_path: str, order_cols: lis
 
 def _number_into_log(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str,
                      order_cols: list[str]) -> None:
-    earlier = _read_log(spark, log_path).where(F.col("batch") < batch_id)
-    bases = earlier.groupBy("feed").agg(F.max("seq").alias("base"))
+    # Each batch leaves the highest offset of every feed so far in _bases/batch=<id>, a
+    # table of one row per feed, so the next batch reads that instead of the whole log.
+    bases_root = f"{log_path}/_bases"
+    earlier = [b for b in partition_numbers(spark, bases_root, "batch") if b < batch_id]
+    bases = (spark.read.schema(BASES_SCHEMA).parquet(f"{bases_root}/batch={earlier[-1]}") if earlier
+             else spark.createDataFrame([], BASES_SCHEMA))
     numbered = assign_offsets(batch, order_cols, base=bases)
     rows = numbered.select("feed", "seq", "record_id", F.col("received_at").alias("timestamp"), "rsvp",
                            F.lit(batch_id).cast("bigint").alias("batch"))
@@ -53,6 +60,11 @@ def _number_into_log(spark: SparkSession, batch: DataFrame, batch_id: int, log_p
     # run of feeds in order and a one-feed read skips the rest by row-group statistics.
     (rows.sortWithinPartitions("feed", "seq").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
+    written = spark.read.schema(LOG_SCHEMA.replace(", batch BIGINT", "")).parquet(f"{log_path}/batch={batch_id}")
+    latest = (bases.unionByName(written.groupBy("feed").agg(F.max("seq").alias("base")))
+              .groupBy("feed").agg(F.max("base").alias("base")))
+    # This batch's own folder: a retry replaces what its earlier attempt wrote.
+    latest.write.mode("overwrite").parquet(f"{bases_root}/batch={batch_id}")
 
 
 def start_offset_stream(records: DataFrame, log_path: str, checkpoint: str,
