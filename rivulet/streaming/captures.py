@@ -16,7 +16,7 @@ def archive_capture_stream(captures: DataFrame, archive: str, failures: str, che
     Lines of 2xx replies go to a JSON archive as ``(timestamp, rsvp)``; timed-out
     and non-2xx captures go to a Parquet table with their status and reason.  The
     two sinks keep separate checkpoints under ``checkpoint``, so a rerun resumes
-    both.  Returns the number of lines archived by this run.
+    both.  Returns the number of captures this run read.
     """
     lines = as_feed_records(capture_lines(captures))
     if show_schema:

@@ -84,3 +84,21 @@ def test_capture_stream_archive_and_failures(spark, scratch):
     assert {r.timestamp.replace(tzinfo=None) for r in got} == {dt.datetime(2024, 1, 1, 0, 0, 7)}
     failed = {r.capture_id: r.reason for r in spark.read.parquet(str(scratch / "failed")).collect()}
     assert failed == {2: "http_error", 3: "timeout"}
+
+
+def test_landing_archive_rerun_ingests_nothing(spark, scratch):
+    import os
+
+    from rivulet.streaming.landing import archive_landing
+
+    folder = scratch / "landing" / "feed-x" / "2024-03-01"
+    folder.mkdir(parents=True)
+    # Made-up landed file with a BOM, a CRLF, a blank line and no final line end.
+    (folder / "part-0.jsonl").write_bytes(b'\xef\xbb\xbf{"a":1}\r\n\n{"b":2}')
+    os.utime(folder / "part-0.jsonl", (1_709_251_200, 1_709_251_200))
+    args = (spark, str(scratch / "landing"), str(scratch / "archive"), str(scratch / "cp"))
+    assert archive_landing(*args) == 1  # one file
+    assert archive_landing(*args, show_schema=False) == 0
+    got = read_archive(spark, str(scratch / "archive"), "timestamp TIMESTAMP, rsvp STRING", "json").collect()
+    assert sorted(r.rsvp for r in got) == ["", '{"a":1}', '{"b":2}']
+    assert {r.timestamp.replace(tzinfo=None) for r in got} == {dt.datetime(2024, 3, 1)}
