@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -42,12 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``).
 
     Jobs put checkpoints, working tables and archives they create for themselves
-    there, so that a lost executor never takes data with it.  The setting must name
-    a folder every executor can reach; it is never replaced by a local temp folder.
+    there, so that a lost executor never takes data with it.  On a cluster the setting must name
+    a folder every executor can reach.  A session that runs in this one process
+    (master ``local``) gets a new temporary folder where nothing is set.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+        folder = tempfile.mkdtemp(prefix="rivulet-")
+        sc.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that all executors share"
