@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import copies, shards, shingles, token_files, warc
+from rivulet.llm import copies, packing, passages, pieces, shards, shingles, token_files, toxicity, vectors, warc
 from rivulet.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
+# The labels know one kind of toxicity; how poor a text is comes first in the chain and informs it.
+LABEL_CATEGORIES = {"low_quality": "1 - quality", "toxic": "toxic"}
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,11 +20,44 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shingles.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=2, similarity_percent=80)
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return vectors.near_vectors(read_table(spark, base_dir, "embeddings"), cosine=0.98)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of poor quality and of toxicity, and whether it counts as toxic."""
+    scored = toxicity.score_categories(read_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                       read_table(spark, base_dir, "labels"), list(LABEL_CATEGORIES.values()))
+    return scored.select("row.doc_id", *(F.col("scores")[i].alias(f"{name}_score") for i, name in enumerate(LABEL_CATEGORIES)),
+                         F.col("flags")[1].alias("toxic"), (~F.col("flags")[1]).alias("kept"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document in subword pieces: the best segmentation, the next three, and whether it decodes to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.encode_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    same = pieces.decode_pieces(F.col("ids"), model) == F.coalesce("row.text", F.lit(""))
+    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "alternatives",
+                        same.alias("decodes_back"))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to web archives and read back: size, digest and whether it repeats another page."""
     return warc.archive_round_trip(read_table(spark, base_dir, "pages"))
 
 
+def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the windows of 35 words that also stand elsewhere, as counts and a digest."""
+    cut = passages.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"), window_words=35)
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1,024 to 8,192 tokens."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document the one that stays of all with the same text, white space aside."""
     return copies.exact_duplicates(read_table(spark, base_dir, "documents"))

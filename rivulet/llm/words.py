@@ -1,6 +1,6 @@
 """Word hashing on Arrow string columns, vectorised over the raw UTF-8 bytes.
 
-Words are runs of bytes other than space and the controls tab to carriage return.  Every byte of a
+Words are runs of bytes other than space and the controls tab to carriage return, or runs of letters.  Every byte of a
 multi-byte character is above 127, so cutting bytes gives the same words as cutting characters.
 """
 
@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NO_LETTER = np.arange(256) < 128
+_NO_LETTER[65:91] = _NO_LETTER[97:123] = False
 _VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _VALUES.copy()
 _FOLDED[65:91] = _VALUES[97:123]
@@ -62,10 +64,10 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterator[Words]:
+def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False, letters: bool = False) -> Iterator[Words]:
     """Yield the hashed words of all rows, a chunk of rows at a time.  A null text has no words.
 
-    ``fold_case`` treats A-Z as a-z.  ``begin`` and ``end`` are byte positions in ``data``.
+    ``fold_case`` treats A-Z as a-z; ``letters`` also cuts at ASCII digits, marks and controls.  ``begin`` and ``end`` are byte positions in ``data``.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -82,7 +84,7 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> It
         data = everything[offsets[row]:offsets[last]]
         edges = offsets[row:last + 1] - offsets[row]
         solid = np.zeros(len(data) + 1, bool)
-        solid[:-1] = ~_SPACE[data]
+        solid[:-1] = ~(_NO_LETTER if letters else _SPACE)[data]
         opens, closes = solid.copy(), np.zeros(len(data) + 1, bool)
         opens[1:] &= ~solid[:-1]
         closes[1:] = solid[:-1] & ~solid[1:]

@@ -25,14 +25,17 @@ def shuffle_cleanup(spark: SparkSession):
             spark.conf.set(_CLEANUP, before)
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
+def write_table(df: DataFrame, name: str, outlives: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet into the shared folder and return the written rows.
 
     It cuts the lineage: later steps read files that every executor reaches, so a
-    lost executor costs only its running tasks.
+    lost executor costs only its running tasks.  Within ``working_tables`` as ``made``, pass
+    ``outlives=made`` for a table that is still read after the block.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     with shuffle_cleanup(spark):
         df.write.parquet(path)
+    if outlives is not None:
+        outlives.remove(path)
     return spark.read.schema(df.schema).parquet(path)
