@@ -109,8 +109,12 @@ def _cut(window: int):
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Per text the places whose hash occurs more than once."""
-    often = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    """Per text the places whose hash occurs more than once.
+
+    The repeated hashes are written first: the join then shuffles both sides anew, which lets Spark split
+    the tasks of very frequent hashes.
+    """
+    often = write_table(places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "often")
     return places.join(often, "hash").groupBy("key").agg(F.collect_list("place").alias("places"))
 
 

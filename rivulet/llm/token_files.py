@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 from rivulet.llm.working import shuffle_cleanup
 from rivulet.session import run_dir
 
-CACHED_WORDS = 1_000_000  # encodings a worker process keeps; beyond it the store starts anew
-ROWS_AT_ONCE = 4_000
+CACHED_WORDS = 300_000  # encodings a worker process keeps; the first ones met are mostly the frequent ones
+ROWS_AT_ONCE = 1_000
 _ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000",
                 "orc.stripe.size": str(32 << 20), "compression": "zstd"}
 
@@ -39,7 +40,9 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self.place: dict[str, int] = {}
+        self.ids = np.empty(1 << 20, np.int32)
+        self.ends = np.zeros(1 << 16, np.int64)
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -48,24 +51,17 @@ class WordEncoder:
             cls._kept[path] = cls(path)
         return cls._kept[path]
 
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids = np.empty(1 << 20, np.int32)
-        self.ends = np.zeros(1 << 16, np.int64)
-
     def _learn(self, words: list[str]) -> None:
-        if len(self.place) + len(words) > CACHED_WORDS:
-            self._forget()
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
-            found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        for i in range(0, len(words), 5_000):
+            part = words[i:i + 5_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             n, used = len(self.place), int(self.ends[len(self.place)])
             ends = used + np.cumsum([len(f) for f in found])
             if ends[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), int(ends[-1])), np.int32)])
             if n + len(part) >= len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(part)), np.int64)])
-            self.ids[used:ends[-1]] = np.concatenate(found)
+            self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]) - used)
             self.ends[n + 1:n + 1 + len(part)] = ends
             self.place.update(zip(part, range(n, n + len(part))))
 
@@ -94,11 +90,10 @@ class WordEncoder:
         known = coded.dictionary.to_pylist()
         words = [" " + known[c >> 1] if c & 1 else known[c >> 1] for c in code.tolist()]
         new = [w for w in words if w not in self.place]
-        if len(self.place) + len(new) > CACHED_WORDS:
-            self._forget()
-            new = words
         self._learn(new)
         at = np.fromiter((self.place[w] for w in words), np.int64, len(words))[place]
+        while new and len(self.place) > CACHED_WORDS:  # the latest words are the last in the store
+            del self.place[new.pop()]
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(len(sizes) and ends[-1]) + np.repeat(self.ends[at] - ends + sizes, sizes)]
