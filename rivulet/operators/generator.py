@@ -20,11 +20,11 @@ def length_option_problem(option) -> F.Column:
     anything else that is not plain ASCII digits up to 2147483647 (the text is not
     trimmed, so spaces or a sign make it so).
     """
-    digits = option.rlike("^[0-9]+$")
+    digits = option.rlike(r"^[0-9]+\z")
     significant = F.regexp_replace(option, "^0+", "")
     fits = (F.length(significant) < 10) | ((F.length(significant) == 10) & (significant <= F.lit(str(INT_MAX))))
     return (F.when(option.isNull(), F.lit("missing"))
-             .when(option.rlike("^-[0-9]+$"), F.lit("negative"))
+             .when(option.rlike(r"^-[0-9]+\z"), F.lit("negative"))
              .when(~digits | ~fits, F.lit("not_integer")))
 
 

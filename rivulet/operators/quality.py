@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -62,13 +63,57 @@ def activity_summary(records: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"))
 
 
+_JSON_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:(?P<mark>[\[\]{},:])|(?P<text>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r"|(?P<value>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null))")
+
+
+def _deep_json_kind(line: str) -> str:
+    """As :func:`_json_kind` for texts nested too deeply for the parser: open brackets are kept in a list."""
+    at, open_marks, expect, kind = 0, [], "value", None
+    line = line.rstrip(" \t\n\r")
+    while at < len(line):
+        token = _JSON_TOKEN.match(line, at)
+        if token is None or expect == "nothing":
+            return "invalid"
+        at, mark = token.end(), token["mark"]
+        kind = kind or ("object" if mark == "{" else "other")
+        if expect == "colon":
+            if mark != ":":
+                return "invalid"
+            expect = "value"
+        elif mark in ("]", "}"):
+            first = expect == "first item" and mark == "]" or expect == "first key" and mark == "}"
+            if not open_marks or open_marks.pop() != {"]": "[", "}": "{"}[mark] or not (first or expect == "comma"):
+                return "invalid"
+            expect = "comma" if open_marks else "nothing"
+        elif expect == "comma":
+            if mark != ",":
+                return "invalid"
+            expect = "key" if open_marks[-1] == "{" else "value"
+        elif expect in ("key", "first key"):
+            if token["text"] is None:
+                return "invalid"
+            expect = "colon"
+        elif mark in ("[", "{"):
+            open_marks.append(mark)
+            expect = "first item" if mark == "[" else "first key"
+        elif mark is not None:
+            return "invalid"
+        else:
+            expect = "comma" if open_marks else "nothing"
+    return kind if expect == "nothing" else "invalid"
+
+
 def _json_kind(line: str) -> str:
     def refuse(token):
         raise ValueError(token)
     try:
-        value = json.loads(line, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        value = json.loads(line, parse_constant=refuse, parse_int=str)  # Python refuses very long whole numbers
+    except ValueError:
         return "invalid"
+    except RecursionError:
+        return _deep_json_kind(line)
     return "object" if isinstance(value, dict) else "other"
 
 

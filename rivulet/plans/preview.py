@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.sinks.console import preview
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import stream_table
 
 
 def record_console_preview(spark: SparkSession, base_dir: str, num_rows: int = 20,
@@ -14,9 +14,7 @@ def record_console_preview(spark: SparkSession, base_dir: str, num_rows: int = 2
 
     No checkpoint is kept.  Returns ``(batch_id, rows)`` for the batches printed.
     """
-    schema = read_table(spark, base_dir, "feed_records").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "feed_records.parquet")
-              .parquet(base_dir.rstrip("/") + "/"))
+    stream = stream_table(spark, base_dir, "feed_records")
     query = preview(stream, num_rows=num_rows, truncate=truncate, trigger={"availableNow": True})
     query.awaitTermination()
     rows = [(int(p.batchId), int(p.numInputRows)) for p in query.recentProgress]

@@ -27,6 +27,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One table as a stream of its files, whether it is kept as one file or as a folder of part files."""
+    # A pattern that matches just this name: Spark streams a single file only when it is found by a pattern.
+    pattern = table_path(base_dir, name)[:-1] + "[t]"
+    return spark.readStream.schema(read_table(spark, base_dir, name).schema).parquet(pattern)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table.  Filters and projections applied later reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -25,7 +25,8 @@ def generator_specs(feeds: DataFrame) -> list[Row]:
     only parameterizes the sources, whose rows are made by executor tasks.
     """
     gens = feeds.where((F.col("kind") == "generated") & length_option_problem(F.col("len_option")).isNull())
-    specs = gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows", "start_at") \
+    specs = gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows",
+                        F.unix_micros("start_at").alias("start_micros")) \
                 .limit(MAX_GENERATOR_FEEDS + 1).collect()
     if len(specs) > MAX_GENERATOR_FEEDS:
         raise ValueError(f"more than {MAX_GENERATOR_FEEDS} generator feeds: run them in groups")
@@ -41,8 +42,7 @@ def run_options(specs: list[Row], length: int | None = None, bounded: bool = Tru
                "seed": spec["value_seed"] or 0, "rowsPerSecond": rate}
         if bounded:
             run["numRows"] = spec["num_rows"] or 0
-            if spec["start_at"] is not None:
-                run["startTimestamp"] = spec["start_at"].isoformat()
+            run["startMicros"] = spec["start_micros"]
         runs.append(run)
     return runs
 
@@ -96,17 +96,14 @@ def run_generators_with_restart(spark: SparkSession, feeds: DataFrame, path: str
     # batch uncommitted, it re-runs that batch and ends there.)
     second = start({"processingTime": "200 milliseconds"})
     wanted = {s["feed"]: s["num_rows"] for s in specs}
-    deadline = time.time() + max(120.0, 10 * run_seconds)
-    while second.isActive and time.time() < deadline:
-        if _reached(second, wanted):
-            break
+    while second.isActive and not _reached(second, wanted):
         second.awaitTermination(0.2)
     second.stop()
     for q in (first, second):
         if q.exception() is not None:
             raise q.exception()
     if not _reached(second, wanted):
-        raise RuntimeError("the generator streams did not reach their row counts in time")
+        raise RuntimeError("the generator streams ended before their row counts")
     return batches + len([p for p in second.recentProgress if p.numInputRows > 0])
 
 

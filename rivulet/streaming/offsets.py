@@ -39,9 +39,11 @@ def number_batch(batch: DataFrame, batch_id: int, log_path: str, order_cols: lis
     spark = batch.sparkSession
     # Several jobs read the micro-batch; keep it rather than re-run the stream's plan for each.
     batch = batch.persist()
-    with working_tables(spark):
-        _number_into_log(spark, batch, batch_id, log_path, order_cols)
-    batch.unpersist()
+    try:
+        with working_tables(spark):
+            _number_into_log(spark, batch, batch_id, log_path, order_cols)
+    finally:
+        batch.unpersist()
 
 
 def _number_into_log(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str,
@@ -60,7 +62,8 @@ def _number_into_log(spark: SparkSession, batch: DataFrame, batch_id: int, log_p
     # run of feeds in order and a one-feed read skips the rest by row-group statistics.
     (rows.sortWithinPartitions("feed", "seq").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
-    written = spark.read.schema(LOG_SCHEMA.replace(", batch BIGINT", "")).parquet(f"{log_path}/batch={batch_id}")
+    # A micro-batch of repeated ids writes no folder of its own, so read the log's partition, not its path.
+    written = _read_log(spark, log_path).where(F.col("batch") == batch_id)
     latest = (bases.unionByName(written.groupBy("feed").agg(F.max("seq").alias("base")))
               .groupBy("feed").agg(F.max("base").alias("base")))
     # This batch's own folder: a retry replaces what its earlier attempt wrote.
