@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +38,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the last column of ``x`` is the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression on some rows by Newton's method; the last column of ``x`` is the constant."""
     weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], PENALTY)
     ridge[-1] = 1e-6
     for _ in range(30):
-        p = _sigmoid(x @ weights)
-        spread = np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x.T * spread) @ x + np.diag(ridge), x.T @ (y - p) - ridge * weights)
+        slope, bend = -ridge * weights, np.diag(ridge)
+        for i in range(0, len(rows), 1000):  # a block at a time: no second copy of the sample
+            part = x[rows[i:i + 1000]].astype(float)
+            p = _sigmoid(part @ weights)
+            slope += part.T @ (y[rows[i:i + 1000]] - p)
+            bend += (part.T * np.maximum(p * (1 - p), 1e-6)) @ part
+        step = np.linalg.solve(bend, slope)
         weights += step
         if np.abs(step).max() < 1e-3:
             break
@@ -63,14 +68,16 @@ def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
 
 def fit_chain(words: np.ndarray, labels: np.ndarray) -> list[Link]:
     """Train one model for each column of ``labels`` in turn on ``words`` (rows by words, 0 or 1)."""
-    fold, one = np.arange(len(words)) % FOLDS, np.ones((len(words), 1))
-    seen, chain = words.astype(float), []
-    for truth in labels.T.astype(float):
-        x, held_out = np.hstack([seen, one]), np.zeros(len(words))
+    every, chain = np.arange(len(words)), []
+    x = np.hstack([words, np.zeros((len(words), labels.shape[1]), np.float32), np.ones((len(words), 1), np.float32)])
+    for i, truth in enumerate(labels.T.astype(float)):
+        seen = np.delete(np.arange(x.shape[1]), np.s_[words.shape[1] + i:x.shape[1] - 1])  # not this or later categories
+        known, held_out = x[:, seen], np.zeros(len(words))
         for k in range(FOLDS):
-            held_out[fold == k] = _sigmoid(x[fold == k] @ fit_logistic(x[fold != k], truth[fold != k]))
-        chain.append(Link(fit_logistic(x, truth), best_threshold(held_out, truth)))
-        seen = np.hstack([seen, held_out[:, None]])
+            out = every % FOLDS == k
+            held_out[out] = _sigmoid(known[out] @ fit_logistic(known, truth, every[~out]))
+        chain.append(Link(fit_logistic(known, truth, every), best_threshold(held_out, truth)))
+        x[:, words.shape[1] + i] = held_out
     return chain
 
 
@@ -105,7 +112,7 @@ def _telling_words(sample: DataFrame, categories: int) -> np.ndarray:
 
 
 def _presence(rows: int, row: np.ndarray, words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    found = np.zeros((rows, len(vocabulary)))
+    found = np.zeros((rows, len(vocabulary)), np.float32)
     if len(vocabulary):
         at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
         known = vocabulary[at] == words
@@ -147,11 +154,12 @@ def score_categories(docs: DataFrame, labels: DataFrame, categories: list[str])
                          .mapInArrow(_distinct_words, "truth array<int>, words array<long>"), "sample")
     vocabulary = _telling_words(sample, len(categories))
     inside = F.array_intersect("words", F.array(*(F.lit(int(w)) for w in vocabulary)).cast("array<long>"))
-    rows = sample.select("truth", inside.alias("words")).collect()
-    if rows:
-        row = np.repeat(np.arange(len(rows)), [len(r.words) for r in rows])
-        words = np.array([w for r in rows for w in r.words], np.int64)
-        chain = fit_chain(_presence(len(rows), row, words, vocabulary), np.array([r.truth for r in rows]))
+    rows = sample.select("truth", inside.alias("words")).toArrow()
+    if len(rows):
+        row = np.repeat(np.arange(len(rows)), np.asarray(pc.list_value_length(rows["words"])))
+        words = np.asarray(pc.list_flatten(rows["words"])).astype(np.int64)
+        truths = np.asarray(pc.list_flatten(rows["truth"])).reshape(len(rows), -1)
+        chain = fit_chain(_presence(len(rows), row, words, vocabulary), truths)
     else:
         chain = [Link(np.append(np.zeros(i), -np.inf), 0.5) for i in range(len(categories))]
     whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].cast("string").alias("text"))
