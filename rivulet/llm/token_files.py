@@ -6,9 +6,10 @@ row indexes and a Bloom filter on ``doc_id`` let a reader skip stripes and row g
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +22,31 @@ from tokenizers import Tokenizer
 from rivulet.llm.working import shuffle_cleanup
 from rivulet.session import run_dir
 
-CACHED_WORDS = 300_000  # encodings a worker process keeps; the first ones met are mostly the frequent ones
-ROWS_AT_ONCE = 1_000
+CACHED_WORDS = 600_000  # encodings a worker process keeps; the first ones met are mostly the frequent ones
+ROWS_AT_ONCE = 2_000
+WORDS_TO_A_LINE = 100
 _ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000",
                 "orc.stripe.size": str(32 << 20), "compression": "zstd"}
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word of a batch at most once.
 
     Such a tokenizer never makes a token that runs from a visible character into a space, so a text
     cut there encodes piece by piece.  Texts in which white space stands before a space, and texts
-    that name a special token, are encoded as they are.
+    that name a special token, are encoded as they are.  New words go to the tokenizer many to a line; the
+    bytes that each token spells tell which ids belong to which word.
     """
 
     _kept: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spelled = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes that each id stands for
+        self.spelled[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 20, np.int32)
         self.ends = np.zeros(1 << 16, np.int64)
@@ -51,49 +58,72 @@ class WordEncoder:
             cls._kept[path] = cls(path)
         return cls._kept[path]
 
-    def _learn(self, words: list[str]) -> None:
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _store(self, at: int, ids: list[list[int]], sizes: np.ndarray) -> int:
+        """Keep the ids of some words from place ``at`` on and return the next free place."""
+        used, after = int(self.ends[at]), at + len(sizes)
+        total = used + int(sizes.sum())
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), total), np.int32)])
+        if after >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(sizes)), np.int64)])
+        self.ids[used:total] = np.fromiter(chain.from_iterable(ids), np.int32, total - used)
+        self.ends[at + 1:after + 1] = used + np.cumsum(sizes)
+        return after
+
+    def _learn(self, at: int, words: list[str]) -> int:
+        """Encode words that follow a space and store them from place ``at`` on."""
         for i in range(0, len(words), 5_000):
             part = words[i:i + 5_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            n, used = len(self.place), int(self.ends[len(self.place)])
-            ends = used + np.cumsum([len(f) for f in found])
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), int(ends[-1])), np.int32)])
-            if n + len(part) >= len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(part)), np.int64)])
-            self.ids[used:ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]) - used)
-            self.ends[n + 1:n + 1 + len(part)] = ends
-            self.place.update(zip(part, range(n, n + len(part))))
+            ids = self._encoded([" " + " ".join(part[k:k + WORDS_TO_A_LINE]) for k in range(0, len(part), WORDS_TO_A_LINE)])
+            reached = np.cumsum(self.spelled[np.fromiter(chain.from_iterable(ids), np.int64)])
+            ends = np.cumsum(np.asarray(pc.binary_length(pa.array(part, pa.string())), np.int64) + 1)
+            last = np.searchsorted(reached, ends)
+            if last[-1] == len(reached) - 1 and (reached[last] == ends).all():
+                sizes = np.diff(last, prepend=-1)
+            else:  # a token runs over a word's end
+                ids = self._encoded([" " + word for word in part])
+                sizes = np.array([len(i) for i in ids])
+            at = self._store(at, ids, sizes)
+        return at
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
-        direct = pc.match_substring_regex(texts, r"[\s\x1c-\x1f\x{85}\p{Z}] ")
+        direct = pc.match_substring_regex(texts, r"[\s\x1c-\x1f\x{85}\p{Z}](?: |$)")
         for token in self.special:
             direct = pc.or_(direct, pc.match_substring(texts, token))
         encoded = self._by_words(pc.if_else(direct, "", texts))
         odd = np.flatnonzero(direct.to_numpy(zero_copy_only=False))
         if not len(odd):
             return encoded
-        whole = self.tokenizer.encode_batch_fast(texts.take(pa.array(odd)).to_pylist(), add_special_tokens=False)
+        whole = [pa.array(self._encoded(texts.take(pa.array(odd[k:k + 20])).to_pylist()), encoded.type)
+                 for k in range(0, len(odd), 20)]  # a few at a time: the tokenizer's own results are large
         order = np.arange(len(texts))
         order[odd] = len(texts) + np.arange(len(odd))
-        return pa.concat_arrays([encoded, pa.array([e.ids for e in whole], encoded.type)]).take(pa.array(order))
+        return pa.concat_arrays([encoded, *whole]).take(pa.array(order))
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         pieces = pc.split_pattern(texts, " ")
         starts = np.concatenate([[0], np.cumsum(np.asarray(pieces.value_lengths()), dtype=np.int64)])
-        coded = pc.dictionary_encode(pieces.flatten())
-        spaced = np.ones(len(coded), bool)
+        pieces = pieces.flatten()
+        spaced = np.ones(len(pieces), bool)
         spaced[starts[:-1]] = False  # all but a text's first piece follow a space
-        code, place = np.unique(np.asarray(coded.indices).astype(np.int64) * 2 + spaced, return_inverse=True)
-        known = coded.dictionary.to_pylist()
-        words = [" " + known[c >> 1] if c & 1 else known[c >> 1] for c in code.tolist()]
-        new = [w for w in words if w not in self.place]
-        self._learn(new)
-        at = np.fromiter((self.place[w] for w in words), np.int64, len(words))[place]
-        while new and len(self.place) > CACHED_WORDS:  # the latest words are the last in the store
-            del self.place[new.pop()]
+        coded = pc.dictionary_encode(pieces.filter(pa.array(spaced)))
+        words = coded.dictionary.to_pylist()
+        where = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        unknown, known = np.flatnonzero(where < 0), len(self.place)
+        new = [words[i] for i in unknown.tolist()]
+        where[unknown] = known + np.arange(len(new))
+        free = self._learn(known, new)
+        firsts = self._encoded(pieces.take(pa.array(starts[:-1])).to_pylist())
+        self._store(free, firsts, np.array([len(f) for f in firsts], np.int64))
+        at = np.empty(len(pieces), np.int64)
+        at[spaced], at[~spaced] = where[np.asarray(coded.indices)], free + np.arange(len(firsts))
+        kept = new[:max(0, CACHED_WORDS - known)]  # what lies behind them is overwritten by the next batch
+        self.place.update(zip(kept, range(known, known + len(kept))))
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(len(sizes) and ends[-1]) + np.repeat(self.ends[at] - ends + sizes, sizes)]
