@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 N_BEST = 4
 CACHED_WORDS = 500_000  # words a worker process keeps; beyond it the store starts anew
 ROWS_AT_ONCE = 2_000
+LONG_WORD = 64  # characters
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -53,6 +54,7 @@ class PieceModel:
         self.bytes = {int(self.names[i][3:5], 16): i for i in every if model.is_byte(i)}
         self.values = {i: b for b, i in self.bytes.items()}
         self.byte_score = min(scores.values()) - 3
+        self._grow_tree()
         self._forget()
 
     @classmethod
@@ -96,6 +98,76 @@ class PieceModel:
             path.append(ids)
         return tuple(i for ids in reversed(path) for i in ids), first[n], first[n] - second[n]
 
+    def _grow_tree(self) -> None:
+        """The prefixes of all pieces as sorted arrays: a step is a prefix's number and the next character.
+
+        Characters written as one byte, such as line ends, count as pieces here.
+        """
+        spelled = {chr(b): (self.byte_score, (i,)) for b, i in self.bytes.items() if b < 128}
+        known = spelled | self.pieces
+        self.covered = {name for name in known if len(name) == 1}
+        prefixes = list(self.prefixes | self.covered)
+        number = {"": 0} | {prefix: k for k, prefix in enumerate(prefixes, 1)}
+        steps = np.array([number[p[:-1]] << 21 | ord(p[-1]) for p in prefixes], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.leads_to = steps[order], order + 1
+        at = np.array([number[piece] for piece in known])
+        self.id_at, self.score_at = np.full(len(number), -1), np.full(len(number), -math.inf)
+        self.id_at[at] = [ids[0] for _, ids in known.values()]
+        self.score_at[at] = [score for score, _ in known.values()]
+
+    def _matches(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece found in a row of characters: start, length and prefix number; ``left`` counts the characters
+        from each place to its word's end."""
+        place, prefix, k, found = np.flatnonzero(left), np.zeros(np.count_nonzero(left), np.int64), 0, []
+        while len(place):
+            step = prefix << 21 | codes[place + k]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[at] == step
+            place, prefix, k = place[known], self.leads_to[at[known]], k + 1
+            piece = self.id_at[prefix] >= 0
+            found.append((place[piece], np.full(np.count_nonzero(piece), k), prefix[piece]))
+            more = left[place] > k
+            place, prefix = place[more], prefix[more]
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the best segmentation of each word: ``viterbi`` for many words at once.
+
+        Very long words and words with characters that take several bytes are searched one by one.
+        """
+        plain = [w for w in words if len(w) <= LONG_WORD and self.covered.issuperset(w)]
+        if len(plain) < len(words):
+            kept = set(plain)
+            self.best.update((w, self.viterbi(w)) for w in words if w not in kept)
+        if not plain:
+            return
+        # Each word takes one place more than it has characters: the last is its end.
+        codes = np.frombuffer(("\0".join(plain) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+        lengths = np.fromiter(map(len, plain), np.int64, len(plain))
+        ends = np.cumsum(lengths + 1) - 1
+        inside = np.arange(len(codes)) - np.repeat(ends - lengths, lengths + 1)
+        start, size, prefix = self._matches(codes, np.repeat(lengths, lengths + 1) - inside)
+        first, second = np.where(inside == 0, 0.0, -math.inf), np.full(len(codes), -math.inf)
+        back, ids = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
+        order = np.argsort(inside[start], kind="stable")
+        for k in np.split(order, np.cumsum(np.bincount(inside[start]))[:-1]):  # pieces that start at the same place of their words
+            a, b, score = start[k], start[k] + size[k], self.score_at[prefix[k]]
+            new, old = first[a] + score, first[b]
+            better = new > old
+            second[b] = np.where(better, np.maximum(old, second[a] + score), np.maximum(second[b], new))
+            first[b] = np.where(better, new, old)
+            back[b], ids[b] = np.where(better, size[k], back[b]), np.where(better, self.id_at[prefix[k]], ids[b])
+        used, at = np.zeros(len(codes), bool), ends
+        while len(at):  # from the ends back to the starts
+            used[at] = True
+            at = at - back[at]
+            at = at[inside[at] > 0]
+        chosen = ids[used].tolist()
+        cuts = np.cumsum(used)[ends].tolist()
+        self.best.update((w, (tuple(chosen[a:b]), score, gap)) for w, a, b, score, gap in zip(
+            plain, [0, *cuts], cuts, first[ends].tolist(), (first[ends] - second[ends]).tolist()))
+
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations with their scores, best first, by backward A* search."""
         forward, into = [0.0] + [-math.inf] * len(word), [[] for _ in range(len(word) + 1)]
@@ -137,9 +209,7 @@ class PieceModel:
         names, code = coded.dictionary.to_pylist(), np.asarray(coded.indices)
         if len(self.best) > CACHED_WORDS:
             self._forget()
-        for name in names:
-            if name not in self.best:
-                self.best[name] = self.viterbi(name)
+        self.learn([name for name in names if name not in self.best])
         known = [self.best[name] for name in names]
         sizes = np.array([len(k[0]) for k in known], np.int64)
         ids = np.array([i for k in known for i in k[0]], np.int32)
