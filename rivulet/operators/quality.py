@@ -105,6 +105,22 @@ def _deep_json_kind(line: str) -> str:
     return kind if expect == "nothing" else "invalid"
 
 
+def outline_json(line: str, depth: int) -> str | None:
+    """A deeply nested JSON object with all that lies below ``depth`` levels cut to null; null if it is not one."""
+    if _deep_json_kind(line) != "object":
+        return None
+    level, kept = 0, []
+    for token in _JSON_TOKEN.finditer(line.rstrip(" \t\n\r")):
+        closing = token["mark"] in ("]", "}")
+        level += token["mark"] in ("[", "{")
+        if level <= depth:
+            kept.append(token[0])
+        elif level == depth + 1 and token["mark"] in ("[", "{"):
+            kept.append("null")
+        level -= closing
+    return "".join(kept)
+
+
 def _json_kind(line: str) -> str:
     def refuse(token):
         raise ValueError(token)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.captures import capture_failures, capture_lines, decoded_bodies, frame_bodies
+from rivulet.operators.captures import capture_failures, capture_lines, decoded_bodies, frame_bodies, retry_outcomes
 from rivulet.operators.landings import landed_lines, repeated_landings
 from rivulet.functions.text import frame_lines
 from rivulet.sources.tables import read_table
@@ -79,3 +79,19 @@ WITH ranked AS (
 SELECT path, feed, landings, distinct_bodies, file_id AS first_file_id FROM ranked
 WHERE r = 1 AND landings >= 2
 """
+
+
+def fetch_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per HTTP feed: fetches that were retried, saved by a retry, or given up."""
+    return retry_outcomes(read_table(spark, base_dir, "fetch_attempts"))
+
+
+FETCH_RETRIES_SQL = """
+SELECT feed, count(*) AS fetches, count(*) FILTER (retried) AS retried, count(*) FILTER (recovered) AS recovered,
+       count(*) FILTER (NOT fetched) AS given_up
+FROM (SELECT feed, fetch_id, bool_or(attempt > 1) AS retried,
+             bool_or(attempt > 1 AND coalesce(status, 0) BETWEEN 200 AND 299) AS recovered,
+             bool_or(coalesce(status, 0) BETWEEN 200 AND 299) AS fetched
+      FROM fetch_attempts GROUP BY feed, fetch_id)
+GROUP BY feed
+"""

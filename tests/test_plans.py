@@ -19,6 +19,7 @@ WITH_SQL = [
     (views.capture_fetch_times, views.CAPTURE_FETCH_TIMES_SQL),
     (bodies.document_lines, bodies.DOCUMENT_LINES_SQL),
     (bodies.http_failures, bodies.HTTP_FAILURES_SQL),
+    (bodies.fetch_retries, bodies.FETCH_RETRIES_SQL),
     (bodies.landed_repeats, bodies.LANDED_REPEATS_SQL),
     (offset_log.number_events, offset_log.NUMBER_EVENTS_SQL),
     (offset_log.number_records, offset_log.NUMBER_RECORDS_SQL),
