@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
               .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
               .distinct().join(tested, ["a", "b"], "left_anti"))
     more = _confirm(write_table(across, "pairs"), texts, shingle_words, similarity_percent)
-    groups = connected_components(links.union(more))
+    found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))  # as good as the links they came from
+    groups = connected_components(found.union(more))
 
     return (members.join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
