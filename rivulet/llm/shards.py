@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from heapq import heapreplace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> tuple[list[int],
     return placed, bins
 
 
-def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
+def _pack_tightly(sizes: Sequence[int], shards: int) -> list[int]:
     """Shard of each item at the smallest capacity, to 0.01 %, for which best fit needs no more shards."""
     low = max(1, max(sizes, default=1), math.ceil(sum(sizes) / shards))
     placed, bins = best_fit_decreasing(sizes, low)
@@ -81,14 +82,51 @@ def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
     return placed
 
 
+def _deal_out(sizes: Sequence[int], shards: int) -> list[int]:
+    """Shard of each item, given in falling size: each goes to the shard that holds least."""
+    filled, placed = [(0, s) for s in range(shards)], []
+    for size in sizes:
+        held, shard = filled[0]
+        heapreplace(filled, (held + size, shard))
+        placed.append(shard)
+    return placed
+
+
+def _unevenness(sizes: Sequence[int], placed: Sequence[int]) -> int:
+    filled: Counter = Counter()
+    for size, shard in zip(sizes, placed):
+        filled[shard] += size
+    return sum(f * f for f in filled.values())
+
+
+def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
+    """Shard of each item, so that the shards' sizes are as near to equal as the items allow.
+
+    Items larger than an even share of what is left get a shard each.  The others share the remaining shards: packed by
+    best fit at the smallest capacity, or dealt out where that is more even, as with few large items, which best fit
+    would stack up beside empty shards.
+    """
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    alone, left = 0, sum(sizes)
+    while alone < len(order) and sizes[order[alone]] * (shards - alone) > left:
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = [sizes[i] for i in order[alone:]]
+    shared = min((f(rest, shards - alone) for f in (_pack_tightly, _deal_out)), key=lambda p: _unevenness(rest, p)) if rest else []
+    placed = [0] * len(sizes)
+    for i, shard in zip(order, [*range(alone), *(alone + s for s in shared)]):
+        placed[i] = shard
+    return placed
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Return ``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (``doc_id, text``).
 
     ``size`` is the text's UTF-8 bytes plus one (a null text has none).  Equal texts form one
-    group that stays together; groups are packed by best-fit decreasing at the smallest capacity
-    that needs no more than ``shards`` shards.  Groups below a fixed share of all bytes are first
-    put together in lots by their hash, so the packer sees at most ``LOTS + 1 / LARGE`` items at any corpus size.
-    A group larger than an even share sets the capacity.  ``slot`` numbers a shard's rows from 0 without gaps.
+    group that stays together; groups are packed into ``shards`` shards of near-equal size.  Groups below a
+    fixed share of all bytes are first put together in lots by their hash, so the packer sees at most
+    ``LOTS + 1 / LARGE`` items at any corpus size.  A group larger than an even share has a shard of its own, and the
+    others are spread evenly over the rest.  ``slot`` numbers a shard's rows from 0 without gaps.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = write_table(docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),

@@ -97,6 +97,26 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     assert max(sizes.values()) <= max(max(sizes.values()) if len(sizes) == 1 else 0, max(len(t) for t in by_id.values()) + 10, sum(sizes.values()) // 3)
 
 
+@pytest.mark.parametrize("large, rest", [([5000], 10_000), ([1500], 13_500), ([5000, 3000, 900], 6_100), ([], 15_000)])
+def test_a_large_group_leaves_the_other_shards_even(large, rest):
+    sizes = [10] * (rest // 10) + large
+    filled = np.bincount(shards.fill_shards(sizes, 16), sizes, minlength=16)
+    assert sorted(filled)[16 - len(large):] == sorted(large)
+    assert np.ptp(sorted(filled)[:16 - len(large)]) <= 10
+
+
+def test_few_large_groups_leave_no_shard_empty():
+    filled = np.bincount(shards.fill_shards([50] * 20, 16), minlength=16)
+    assert sorted(filled) == [1] * 12 + [2] * 4
+
+
+def test_a_text_with_a_third_of_all_bytes_leaves_no_shard_empty(spark):
+    rows = [(i, "the same text") for i in range(100)] + [(i, f"text no. {i:04}") for i in range(100, 300)]
+    found = shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 16).groupBy("shard").count()
+    counts = sorted(r["count"] for r in found.collect())
+    assert len(counts) == 16 and counts[-1] == 100 and counts[-2] - counts[0] <= 4
+
+
 def test_best_fit_takes_the_tightest_bin():
     sizes = np.random.default_rng(1).integers(1, 60, 300).tolist()
     placed, bins = shards.best_fit_decreasing(sizes, 100)
