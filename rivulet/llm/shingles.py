@@ -1,16 +1,13 @@
-"""Near-duplicate documents: MinHash bands propose pairs, odd sketches screen them, full sets decide.
+"""Near-duplicate documents: MinHash bands propose pairs, parity bitmaps screen them, full sets decide.
 
 A document's set holds its distinct word shingles.  Samples of the set's smallest hashes make
-(1) band keys, equal for similar sets with high probability, and (2) an odd sketch: a bitmap in
-which each sample flips one bit, so the bits in which two sketches differ count the samples in
-which the sets differ.  A second bitmap flips one bit for each shingle of the whole set: two of them
-never differ in more bits than the sets differ in shingles, so it rules pairs out without error.
-Pairs that both leave open are compared on their whole texts.
+band keys, equal for similar sets with high probability.  A bitmap flips one bit for each shingle of the
+whole set: two of them never differ in more bits than the sets differ in shingles, so it rules pairs out
+without error.  Pairs that it leaves open are compared on their whole texts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,14 +23,11 @@ from rivulet.llm.working import write_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, ROWS = 50, 7  # a pair at 0.8 shares no band with probability 8e-6
-SKETCH_WORDS = 8  # 512 bits
 PARITY_WORDS = 16  # 1024 bits
-SCREEN_SLACK = 0.1  # about three standard deviations of a sketch's estimate
 
-_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
 _SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
-              + ", ".join(f"{c} long" for c in _SKETCH + _PARITY))
+              + ", ".join(f"{c} long" for c in _PARITY))
 
 
 def shingle_sets(texts: pa.ChunkedArray | pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -75,20 +69,19 @@ def _signatures(size: int):
                 continue
             counts, digests = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
             bands = np.zeros((n, BANDS), np.uint64)
-            bitmaps = np.zeros((n, SKETCH_WORDS + PARITY_WORDS), np.int64)
+            bitmaps = np.zeros((n, PARITY_WORDS), np.int64)
             for i, s in enumerate(shingle_sets(batch.column("text"), size)):
                 if len(s):
                     counts[i] = len(s)
                     digests[i] = s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))
                     samples = mix(_samples(s, factors, shifts).astype(np.uint64) ^ salts)
                     bands[i] = mix(samples.reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
-                    bitmaps[i] = np.concatenate([_flipped(samples, SKETCH_WORDS), _flipped(s, PARITY_WORDS)])
+                    bitmaps[i] = _flipped(s, PARITY_WORDS)
             ends = pa.array(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32))
             columns = [batch.column("doc_id"), pa.array(counts), *(pa.array(d) for d in digests.view(np.int64).T.copy()),
                        pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
                        *(pa.array(m) for m in bitmaps.T.copy())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands",
-                                                       *_SKETCH, *_PARITY])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands", *_PARITY])
     return run
 
 
@@ -105,21 +98,11 @@ def _similar(size: int, percent: int):
     return run
 
 
-def sketch_distance(similarity: float) -> int:
-    """Bits in which the sketches of two sets of this similarity differ, on average."""
-    bits, flips = 64 * SKETCH_WORDS, 2 * BANDS * ROWS * (1 - similarity)
-    return math.ceil(bits / 2 * (1 - (1 - 2 / bits) ** flips))
-
-
-def _differing(columns: list[str]) -> Column:
-    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns))
-
-
 def _close(percent: int) -> Column:
     """Whether the bitmaps of ``x`` and ``y`` allow the similarity: sets with n and m shingles may
     differ in (n + m) * (1 - s) / (1 + s) of them."""
-    return ((_differing(_PARITY) * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent))
-            & (_differing(_SKETCH) <= sketch_distance(percent / 100 - SCREEN_SLACK)))
+    differing = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY))
+    return differing * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -150,12 +133,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     buckets = (keys.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
                                         F.max("doc_id").alias("high")).where("n > 1").drop("n"))
     placed = write_table(keys.join(buckets, "band"), "buckets")
-    sketches = heads.select("doc_id", "n_shingles", *_SKETCH, *_PARITY)
+    bitmaps = heads.select("doc_id", "n_shingles", *_PARITY)
 
     ends = placed.select("doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id <> end")
     pairs = ends.select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct()
-    screened = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
-                .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+    screened = (pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.doc_id"))
+                .join(bitmaps.alias("y"), F.col("b") == F.col("y.doc_id"))
                 .where(_close(similarity_percent)).select("a", "b"))
     tested = write_table(screened, "pairs")
     links = _confirm(tested, texts, shingle_words, similarity_percent)

@@ -44,6 +44,12 @@ def test_near_duplicates_equal_all_pairs_compared(docs, texts, size):
         assert got[doc_id].kept == (root[i] == i)
 
 
+def test_similar_sets_with_unlike_samples_are_linked(spark):
+    words = [f"w{i}" for i in range(5530, 5540)]  # of the samples of the two sets unusually many differ
+    rows = spark.createDataFrame([(1, " ".join(words[:9])), (2, " ".join(words[1:]))], "doc_id long, text string")
+    assert [r.component_id for r in shingles.near_duplicates(rows, 1, 80).collect()] == [1, 1]
+
+
 def test_rows_without_an_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (5, "a b c")], "doc_id long, text string")
     got = shingles.near_duplicates(rows, 2).collect()
