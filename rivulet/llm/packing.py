@@ -11,9 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.token_files import encode_documents
+
 CAPACITIES = (1024, 2048, 4096, 8192)
 SEQUENCE_COST = 64  # what a sequence costs beside its tokens, in tokens
 BLOCK_PIECES = 200_000  # pieces packed together
+BLOCK_TOKENS = 4_000_000  # tokens packed together where a task holds the tokens themselves
 
 _SCHEMA = "sequence_id string, capacity int, used int, pieces array<struct<doc_id:long,start:long,length:int>>"
 _PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32())]))
@@ -55,7 +58,13 @@ def _pieces(ids: pa.Array, lengths: np.ndarray, most: int) -> tuple[pa.Array, np
     return ids.take(pa.array(row)), start, np.minimum(lengths[row] - start, most)
 
 
-def _pack_blocks(capacities: Sequence[int], sequence_cost: int):
+def _gather(tokens: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The tokens of pieces that lie one after another, with the pieces in another order."""
+    first, moved = np.cumsum(length) - length, length[order]
+    return tokens[np.arange(len(tokens)) + np.repeat(first[order] - np.cumsum(moved) + moved, moved)]
+
+
+def _pack_blocks(capacities: Sequence[int], sequence_cost: int, tokenizer_file: str | None = None, end_id: int = 0):
     def sequences(block: list[tuple], name: str) -> pa.RecordBatch:
         ids = pa.concat_arrays([b[0] for b in block])
         start, length = (np.concatenate([b[k] for b in block]) for k in (1, 2))
@@ -65,20 +74,32 @@ def _pack_blocks(capacities: Sequence[int], sequence_cost: int):
         used = np.add.reduceat(length[order], edges[:-1])
         pieces = pa.StructArray.from_arrays([ids.take(pa.array(order)), pa.array(start[order]),
                                              pa.array(length[order].astype(np.int32))], fields=list(_PIECES.value_type))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([f"{name}-{i}" for i in range(len(bins))]), pa.array([c for c, _ in bins], pa.int32()),
-             pa.array(used.astype(np.int32)), pa.ListArray.from_arrays(pa.array(edges), pieces)],
-            ["sequence_id", "capacity", "used", "pieces"])
+        columns = {"sequence_id": pa.array([f"{name}-{i}" for i in range(len(bins))]),
+                   "capacity": pa.array([c for c, _ in bins], pa.int32()), "used": pa.array(used.astype(np.int32)),
+                   "pieces": pa.ListArray.from_arrays(pa.array(edges), pieces)}
+        if tokenizer_file:
+            ids = _gather(np.concatenate([b[3] for b in block]), length, order)
+            ends = np.concatenate([[0], np.cumsum(used)]).astype(np.int32)
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
+        return pa.RecordBatch.from_pydict(columns)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        if tokenizer_file:
+            for doc_ids, tokens, edges in encode_documents(batches, tokenizer_file, end_id):
+                yield *_pieces(doc_ids, np.diff(edges), max(capacities)), tokens
+        else:
+            for batch in batches:
+                yield _pieces(batch.column("doc_id"), np.asarray(batch.column("length")).astype(np.int64), max(capacities))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block, held, done = TaskContext.get().partitionId(), [], 0, 0
-        for batch in batches:
-            pieces = _pieces(batch.column("doc_id"), np.asarray(batch.column("length")).astype(np.int64), max(capacities))
+        part, block, held, tokens, done = TaskContext.get().partitionId(), [], 0, 0, 0
+        for pieces in measured(batches):
             block.append(pieces)
             held += len(pieces[1])
-            if held >= BLOCK_PIECES:
+            tokens += len(pieces[3]) if tokenizer_file else 0
+            if held >= BLOCK_PIECES or tokens >= BLOCK_TOKENS:
                 yield sequences(block, f"{part}-{done}")
-                block, held, done = [], 0, done + 1
+                block, held, tokens, done = [], 0, 0, done + 1
         if held:
             yield sequences(block, f"{part}-{done}")
     return run
@@ -98,3 +119,13 @@ def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Se
         length = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), length.cast("long").alias("length"))
     return measured.where("length > 0").mapInArrow(_pack_blocks(tuple(capacities), sequence_cost), _SCHEMA)
+
+
+def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, capacities: Sequence[int] = CAPACITIES,
+               sequence_cost: int = SEQUENCE_COST) -> DataFrame:
+    """Encode every text of ``docs`` (``doc_id, text``), add ``end_id`` and pack the tokens as ``pack_documents`` does.
+
+    Each sequence also has its tokens as ``ids``, piece after piece, so it can be trained on as it is.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(_pack_blocks(tuple(capacities), sequence_cost, tokenizer_file, end_id), _SCHEMA + ", ids array<int>")

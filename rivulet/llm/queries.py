@@ -54,8 +54,9 @@ def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 1,024 to 8,192 tokens."""
-    return packing.pack_documents(read_table(spark, base_dir, "documents"))
+    """All documents encoded and packed into training sequences of 1,024 to 8,192 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_texts(read_table(spark, base_dir, "documents"), tokenizer, END_OF_DOCUMENT)
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -131,21 +131,28 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))
 
 
+def encode_documents(batches: Iterator[pa.RecordBatch], tokenizer_file: str,
+                     end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For some rows at a time: document ids, the ids of all texts with ``end_id`` after each, and the texts' edges in them."""
+    encoder = WordEncoder.of(tokenizer_file)
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS_AT_ONCE):
+            rows = batch.slice(row, ROWS_AT_ONCE)
+            ids = encoder.encode(rows.column("text"))
+            edges = np.asarray(ids.offsets).astype(np.int64)
+            values = np.insert(np.asarray(ids.values)[edges[0]:edges[-1]], edges[1:] - edges[0], end_id)
+            yield rows.column("doc_id"), values, edges - edges[0] + np.arange(len(edges))
+
+
 def _encode(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder.of(tokenizer_file), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for row in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(row, ROWS_AT_ONCE)
-                ids = encoder.encode(rows.column("text"))
-                edges = np.asarray(ids.offsets).astype(np.int64)
-                values = np.insert(np.asarray(ids.values)[edges[0]:edges[-1]], edges[1:] - edges[0], end_id)
-                edges = edges - edges[0] + np.arange(len(edges))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.full(len(rows), part, np.int32)), pa.array(start + edges[:-1]),
-                     pa.array(np.diff(edges)), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values))],
-                    ["doc_id", "part", "part_start", "n_tokens", "ids"])
-                start += int(edges[-1])
+        part, start = TaskContext.get().partitionId(), 0
+        for doc_ids, values, edges in encode_documents(batches, tokenizer_file, end_id):
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(np.full(len(doc_ids), part, np.int32)), pa.array(start + edges[:-1]),
+                 pa.array(np.diff(edges)), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values))],
+                ["doc_id", "part", "part_start", "n_tokens", "ids"])
+            start += int(edges[-1])
     return run
 
 

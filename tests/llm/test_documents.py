@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm import copies, packing, passages, pieces, shards, shingles, token_files
+from rivulet.llm import copies, packing, passages, pieces, queries, shards, shingles, token_files
 
 
 def words_of(text: str | None) -> list[str]:
@@ -152,6 +152,20 @@ def test_packing_places_every_token_once(docs, texts):
         assert ends == length
 
 
+def test_packed_texts_hold_the_tokenizer_s_ids(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer, found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), defaultdict(dict)
+    for r in queries.packed_documents(spark, str(tmp_path)).collect():
+        assert r.used == len(r.ids) == sum(p.length for p in r.pieces) <= r.capacity
+        at = 0
+        for p in r.pieces:
+            found[p.doc_id][p.start] = r.ids[at:at + p.length]
+            at += p.length
+    for doc_id, text, *_ in texts:
+        ids = [i for _, part in sorted(found[doc_id].items()) for i in part]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [queries.END_OF_DOCUMENT]
+
+
 def test_token_files_hold_the_tokenizer_s_ids(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
