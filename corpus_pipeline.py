@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import copies, packing, passages, shingles, toxicity
-from rivulet.llm.queries import LABEL_CATEGORIES
+from rivulet.llm.queries import END_OF_DOCUMENT, LABEL_CATEGORIES
 from rivulet.llm.working import write_table
 from rivulet.sources.tables import read_table
 
@@ -41,8 +43,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Training sequences that hold all remaining text."""
-    return packing.pack_documents(docs)
+    """Training sequences that hold all remaining text as token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_texts(docs, tokenizer, END_OF_DOCUMENT)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact duplicates", drop_copies), ("near duplicates", drop_near_copies),

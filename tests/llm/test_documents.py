@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rivulet.llm import copies, packing, passages, pieces, queries, shards, shingles, token_files
 
 
@@ -166,6 +167,15 @@ def test_packed_texts_hold_the_tokenizer_s_ids(spark, docs, texts, tmp_path):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [queries.END_OF_DOCUMENT]
 
 
+def test_the_pipeline_s_sequences_hold_the_remaining_text(docs, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found: list[str] = []
+    for r in corpus_pipeline.pack(docs.sparkSession, docs.where("n_words < 10"), "").collect():
+        ends = [i for i, token in enumerate(r.ids) if token == queries.END_OF_DOCUMENT]
+        found += [tokenizer.decode(r.ids[a:b], skip_special_tokens=False) for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+    assert sorted(found) == sorted(t[1] or "" for t in texts if t[3] < 10)
+
+
 def test_token_files_hold_the_tokenizer_s_ids(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(path), 0
