@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import json
+from functools import reduce
 
 from rivulet.operators.generator import generated_rows, validate_generators
 from rivulet.sources import register_sources
@@ -16,6 +17,7 @@ from rivulet.streaming.generator import (
     generator_stream,
     run_options,
     run_generators_with_restart,
+    spec_groups,
     start_generators,
 )
 
@@ -24,7 +26,7 @@ def generator_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted generator feed's bounded, seeded run, read through the ``random_alpha`` source.
 
     Feeds whose ``len`` option the source would refuse give no rows (see
-    :func:`generator_option_checks`).  One source makes all feeds' rows, in slices
+    :func:`generator_option_checks`).  One source makes the rows of up to 10,000 feeds, in slices
     of about 100,000 rows per task.
     """
     specs = [s for s in generator_specs(read_table(spark, base_dir, "feeds")) if (s["num_rows"] or 0) > 0]
@@ -32,9 +34,11 @@ def generator_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         return generated_rows(read_table(spark, base_dir, "feeds"))
     total = sum(s["num_rows"] for s in specs)
     register_sources(spark)
-    reader = (spark.read.format("random_alpha").option("feeds", json.dumps(run_options(specs)))
-              .option("rowId", "true").option("numPartitions", str(max(8, -(-total // 100_000)))))
-    return reader.load().select("feed", "row_id", "timestamp", "value")
+    groups = spec_groups(specs)
+    parts = max(8, -(-total // (100_000 * len(groups))))
+    runs = [spark.read.format("random_alpha").option("feeds", json.dumps(run_options(group)))
+            .option("rowId", "true").option("numPartitions", str(parts)).load() for group in groups]
+    return reduce(DataFrame.union, runs).select("feed", "row_id", "timestamp", "value")
 
 
 GENERATOR_RUNS_SQL = """

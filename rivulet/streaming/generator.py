@@ -5,6 +5,7 @@ from __future__ import annotations
 import ast
 import json
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rivulet.operators.generator import DEFAULT_ROWS_PER_SECOND, length_option_p
 from rivulet.sources import register_sources
 
 
-# Most generator feeds one source serves; their settings travel in the source's options.
+# Most generator feeds one source serves; their settings travel in the source's options.  More feeds get more sources.
 MAX_GENERATOR_FEEDS = 10_000
 
 
@@ -26,11 +27,13 @@ def generator_specs(feeds: DataFrame) -> list[Row]:
     """
     gens = feeds.where((F.col("kind") == "generated") & length_option_problem(F.col("len_option")).isNull())
     specs = gens.select("feed", "len_option", "value_seed", "rows_per_second", "num_rows",
-                        F.unix_micros("start_at").alias("start_micros")) \
-                .limit(MAX_GENERATOR_FEEDS + 1).collect()
-    if len(specs) > MAX_GENERATOR_FEEDS:
-        raise ValueError(f"more than {MAX_GENERATOR_FEEDS} generator feeds: run them in groups")
-    return specs
+                        F.unix_micros("start_at").alias("start_micros"))
+    return specs.orderBy("feed").collect()  # in order, so that a restarted stream finds the same groups
+
+
+def spec_groups(specs: list[Row]) -> list[list[Row]]:
+    """The settings in groups that one source can serve; no settings are one empty group."""
+    return [specs[i:i + MAX_GENERATOR_FEEDS] for i in range(0, max(1, len(specs)), MAX_GENERATOR_FEEDS)]
 
 
 def run_options(specs: list[Row], length: int | None = None, bounded: bool = True) -> list[dict]:
@@ -50,20 +53,20 @@ def run_options(specs: list[Row], length: int | None = None, bounded: bool = Tru
 def generator_stream(spark: SparkSession, specs: list[Row], length: int | None = None, bounded: bool = True,
                      pace_from_ms: int | None = None, run_seconds: float | None = None,
                      partitions: int = 8) -> DataFrame:
-    """One ``random_alpha`` stream making every listed feed's rows: ``feed, row_id, timestamp, value``.
+    """A ``random_alpha`` stream making every listed feed's rows: ``feed, row_id, timestamp, value``.
 
     ``length`` overrides each feed's own ``len``.  A bounded run with ``pace_from_ms``
     and ``run_seconds`` is released over about that many seconds from that instant.
     """
     register_sources(spark)
-    runs = run_options(specs, length, bounded)
-    reader = (spark.readStream.format("random_alpha").option("feeds", json.dumps(runs))
-              .option("rowId", "true").option("numPartitions", str(partitions)))
+    options = {"rowId": "true", "numPartitions": str(partitions)}
     if bounded and pace_from_ms is not None and run_seconds:
         # One release pace for all feeds: the slowest feed finishes in about run_seconds.
         slowest = max((s["num_rows"] or 0) / (s["rows_per_second"] or DEFAULT_ROWS_PER_SECOND) for s in specs)
-        reader = reader.option("paceFrom", str(pace_from_ms)).option("speedup", str(max(1.0, slowest / run_seconds)))
-    return reader.load().select("feed", "row_id", "timestamp", "value")
+        options |= {"paceFrom": str(pace_from_ms), "speedup": str(max(1.0, slowest / run_seconds))}
+    streams = [spark.readStream.format("random_alpha").options(**options)
+               .option("feeds", json.dumps(run_options(group, length, bounded))).load() for group in spec_groups(specs)]
+    return reduce(DataFrame.union, streams).select("feed", "row_id", "timestamp", "value")
 
 
 def run_generators_with_restart(spark: SparkSession, feeds: DataFrame, path: str, checkpoint: str,
@@ -112,13 +115,15 @@ def _reached(query: StreamingQuery, wanted: dict[str, int]) -> bool:
     progress = query.lastProgress
     if not progress or not progress.get("sources"):
         return False
-    end = progress["sources"][0].get("endOffset")
-    if isinstance(end, str):
-        try:
-            end = json.loads(end)
-        except ValueError:
-            end = ast.literal_eval(end)
-    rows = (end or {}).get("rows", {})
+    rows: dict = {}
+    for source in progress["sources"]:
+        end = source.get("endOffset")
+        if isinstance(end, str):
+            try:
+                end = json.loads(end)
+            except ValueError:
+                end = ast.literal_eval(end)
+        rows |= (end or {}).get("rows", {})
     return all(int(rows.get(feed, -1)) >= n for feed, n in wanted.items())
 
 

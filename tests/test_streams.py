@@ -13,6 +13,7 @@ from rivulet.functions.text import is_blank
 from rivulet.operators.generator import generated_rows, length_option_problem
 from rivulet.operators.quality import _deep_json_kind, _json_kind
 from rivulet.plans.archives import event_payload_archive_counts
+from rivulet.plans.generator import generator_restart_run, generator_runs
 from rivulet.sources.http_lines import response_lines
 from rivulet.sources.landing import read_landing
 from rivulet.streaming.archive import run_archive
@@ -54,6 +55,14 @@ def test_streamed_offsets_go_on_after_a_batch_of_repeats(spark, scratch):
     assert sorted((r.seq, r.record_id) for r in read_offset_log(spark, str(scratch / "log")).collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_more_generator_feeds_than_one_source_serves(spark, sf001, monkeypatch):
+    whole = sorted(tuple(r) for r in generator_runs(spark, sf001).collect())
+    monkeypatch.setattr("rivulet.streaming.generator.MAX_GENERATOR_FEEDS", 1)
+    assert len({r[0] for r in whole}) > 1
+    assert sorted(tuple(r) for r in generator_runs(spark, sf001).collect()) == whole
+    assert sorted(tuple(r) for r in generator_restart_run(spark, sf001).collect()) == whole
+
+
 def test_generator_stream_starts_at_the_exact_instant(spark, scratch):
     feeds = spark.sql("""SELECT * FROM VALUES
         ('a', 'generated', '3', 7L, 2, 5L, TIMESTAMP '2024-03-01 10:00:00.250'),
