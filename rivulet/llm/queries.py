@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import copies, packing, passages, pieces, shards, shingles, token_files, toxicity, vectors, warc
+from rivulet.llm import copies, leaks, packing, passages, pieces, shards, shingles, token_files, toxicity, vectors, warc
 from rivulet.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -75,3 +75,11 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     dealt = shards.shard_documents(read_table(spark, base_dir, "documents"), shards=16)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's words inside passages of ten words from benchmark items, and a digest of those items' ids."""
+    found = leaks.benchmark_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), window_words=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
