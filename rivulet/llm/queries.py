@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import copies, leaks, packing, passages, pieces, shards, shingles, token_files, toxicity, vectors, warc
+from rivulet.llm import alignment, copies, leaks, packing, passages, pieces, shards, shingles, token_files, toxicity, vectors, warc
 from rivulet.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -83,3 +83,9 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model overlap in each document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_report(read_table(spark, base_dir, "documents"), *files)

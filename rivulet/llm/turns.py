@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -113,11 +112,6 @@ def cheapest_edits(turns: str) -> tuple[int, str]:
     return common + borders[0][0, NOTHING], "".join(edits)
 
 
-@lru_cache(REMEMBERED)
-def _cheapest_known(turns: str) -> tuple[int, str]:
-    return cheapest_edits(turns)
-
-
 def _written(edits: str, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str | None, str | None]]:
     """Apply the edits to (role, text) pairs: each edit with the turn it writes, if any."""
     last, turns = NOTHING, iter(turns)
@@ -134,6 +128,7 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Of each conversation its id, its report and the iterator over its edits; the latter has to be used up first."""
     columns = ["conv_id", "whole", "turn", "initial", "fault", "role", "text"]
     rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in columns)))
+    known: dict[str, tuple[int, str]] = {}
     for conv_id, both in groupby(rows, itemgetter(0)):
         halves = groupby(both, itemgetter(1))
         faults, illegal, before, letters, numbers = Counter(), 0, None, [], []
@@ -146,7 +141,9 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             if turn is not None:  # in ascending order: the first, the latest and how many there are
                 numbers = [numbers[0], turn, numbers[2] + (turn != numbers[1])] if numbers else [turn, turn, 1]
         turns = "".join(letters)
-        cost, edits = (_cheapest_known if len(turns) <= SHORT_TURNS else cheapest_edits)(turns)
+        cost, edits = known.get(turns) or cheapest_edits(turns)
+        if len(turns) <= SHORT_TURNS and len(known) < REMEMBERED:
+            known[turns] = cost, edits
         gaps = numbers[1] - numbers[0] + 1 - numbers[2] if numbers else 0
         report = (gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, edits)
         yield conv_id, report, _written(edits, (row[5:] for row in next(halves)[1]))
