@@ -68,11 +68,30 @@ def decode_from(df: DataFrame, fmt: str) -> DataFrame:
                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
 
 
+def folder_name(c: Column) -> Column:
+    """A partition column's value as its folder shows it: an empty string, which Spark would read back as null, as ``~``.
+
+    Values that start with ``~`` get another one.
+    """
+    return F.when((c == "") | c.startswith("~"), F.concat(F.lit("~"), c)).otherwise(c)
+
+
+def from_folder_name(c: Column) -> Column:
+    """Undo :func:`folder_name`.  A filter on the result still selects folders."""
+    return F.regexp_replace(c, "^~", "")
+
+
+def _change(df: DataFrame, columns: list[str] | None, change) -> DataFrame:
+    strings = {c for c in columns or [] if isinstance(df.schema[c].dataType, StringType)}
+    return df.select([change(F.col(c)).alias(c) if c in strings else F.col(c) for c in df.columns]) if strings else df
+
+
 def write_archive(df: DataFrame, path: str, fmt: str = "json", partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> None:
     """Write ``df`` as an archive folder.  ``partition_by`` makes one subfolder per value."""
     rows = encode_for(df, fmt)
     if partition_by:
+        rows = _change(rows, partition_by, folder_name)
         # Adaptive execution gathers each partition value into few files and splits large ones.
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.format(fmt).options(**archive_options(fmt)).mode(mode)
@@ -81,13 +100,15 @@ def write_archive(df: DataFrame, path: str, fmt: str = "json", partition_by: lis
     writer.save(path)
 
 
-def read_archive(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json") -> DataFrame:
+def read_archive(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json",
+                 partition_by: list[str] | None = None) -> DataFrame:
     """Read an archive folder back with an explicit schema (nothing is inferred).
 
     Partition columns named in ``schema`` are read from the folder names as the
-    type the schema gives; columns come back in the schema's order.
+    type the schema gives; columns come back in the schema's order.  Name them in ``partition_by``, as for the
+    writer, so that empty strings come back too.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     df = spark.read.format(fmt).options(**archive_options(fmt)).schema(schema).load(path)
-    return decode_from(df.select(*schema.fieldNames()), fmt)
+    return decode_from(_change(df.select(*schema.fieldNames()), partition_by, from_folder_name), fmt)

@@ -19,6 +19,7 @@ FEED_TABLES = {
     "feed_captures": "capture_id BIGINT, feed STRING, url STRING, attempt INT, "
     "requested_at TIMESTAMP, fetched_ms BIGINT, status INT, content_type STRING, body BINARY",
     "fetch_attempts": "attempt_id BIGINT, fetch_id BIGINT, feed STRING, attempt INT, requested_at TIMESTAMP, status INT",
+    "feed_chunks": "connection_id BIGINT, feed STRING, chunk_no BIGINT, received_at TIMESTAMP, data BINARY",
     "reply_changes": "record_id BIGINT, feed STRING, received_at TIMESTAMP, rsvp STRING",
     "landed_files": "file_id BIGINT, feed STRING, path STRING, modified_at TIMESTAMP, "
     "landed_at TIMESTAMP, size_bytes BIGINT, body BINARY",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +207,39 @@ def test_run_count_grows_with_input_size(spark, monkeypatch):
     assert ordered.suggested_runs(df) == floor
     monkeypatch.setattr(ordered, "TARGET_RUN_BYTES", 100_000)
     assert ordered.suggested_runs(df) > floor
+
+
+def test_a_version_counts_only_when_it_is_complete(spark, scratch):
+    from rivulet.operators.log_store import log_versions, publish_log, read_log, write_log
+
+    def offsets(path):
+        return sorted(r.seq for r in read_log(spark, path).collect())
+
+    log = _log(spark, [("a", i, str(i)) for i in range(10)])
+    for rewritten in (False, True):
+        path = str(scratch / f"log-{rewritten}")
+        publish_log(log, path) if rewritten else write_log(log, path)
+        left = f"{path}/version={2 if rewritten else 1}"  # what a killed rewrite leaves: some rows, no mark
+        write_log(log.where("seq > 7"), left)
+        (Path(left) / "_SUCCESS").unlink()
+        assert offsets(path) == list(range(10))
+        publish_log(off.trim_committed(read_log(spark, path), _commits(spark, [("a", 0, 4)])), path)
+        assert offsets(path) == list(range(5, 10))
+        assert log_versions(spark, path)[-1] == int(left[-1]) + 1
+
+
+def test_an_unfinished_first_version_of_an_empty_log(spark, scratch):
+    from rivulet.operators.log_store import read_log, write_log
+
+    path = str(scratch / "log")
+    write_log(_log(spark, [("a", 1, "x")]), f"{path}/version=1")
+    (Path(path) / "version=1" / "_SUCCESS").unlink()
+    assert read_log(spark, path).count() == 0
+
+
+def test_feed_names_survive_the_log(spark, scratch):
+    from rivulet.operators.log_store import publish_log, read_log
+
+    names = ["", "~", "~~a", "a=b/c %", "1", "NULL", "é"]
+    publish_log(_log(spark, [(n, 0, "x") for n in names]), str(scratch / "log"))
+    assert sorted(r.feed for r in read_log(spark, str(scratch / "log")).collect()) == sorted(names)
