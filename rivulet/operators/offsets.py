@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import arrival_second
 from rivulet.operators._util import broadcast_if_small, join_on
-from rivulet.operators.ordered import number_in_order, ordered_runs
+from rivulet.operators.ordered import number_in_order, ordered_runs, running_count
 
 LOG_COLUMNS = ["feed", "seq", "timestamp", "value"]
 
@@ -108,7 +109,9 @@ def serve_range_requests(log: DataFrame, requests: DataFrame, bucket: int = RANG
     req = req.select("request_id", "feed", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
     req = req.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / bucket),
                                                           F.floor(F.col("_hi") / bucket))))
-    rows = distinct_log(log).withColumn("_bucket", F.floor(F.col("seq") / bucket))
+    # Only buckets that some request touches are shuffled to drop repeated rows.
+    asked = broadcast_if_small(req.select("feed", "_bucket").distinct())
+    rows = distinct_log(log.withColumn("_bucket", F.floor(F.col("seq") / bucket)).join(asked, ["feed", "_bucket"], "left_semi"))
     # Requests are few next to the log: once counted, their buckets are broadcast and
     # the log is matched where it lies.
     joined = rows.join(broadcast_if_small(req), ["feed", "_bucket"]).where(
@@ -116,14 +119,29 @@ def serve_range_requests(log: DataFrame, requests: DataFrame, bucket: int = RANG
     return joined.select("request_id", "feed", "seq", "timestamp", "value")
 
 
+def _offsets_up_to(log: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``n`` to ``points`` (``feed, seq, request_id, weight``): how many offsets of the log are not above ``seq``.
+
+    Log and points are put in one order and the log's rows counted along it, so no log row meets a request.
+    """
+    none = F.lit(None).cast("bigint")
+    rows = log.select("feed", "seq", none.alias("request_id"), none.alias("weight"))
+    merged = rows.unionByName(points).withColumn("is_point", F.col("request_id").isNotNull())
+    runs = ordered_runs(merged, ["feed"], ["seq", "is_point", "request_id", "weight"], distinct=True)
+    return running_count(runs, ["feed"], ~F.col("is_point"), "n").where("is_point")
+
+
 def classify_range_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Say for each request whether it is ``unknown_feed``, ``empty``, ``clipped`` or ``ok``,
-    with the number of offsets it returns."""
-    bounds = broadcast_if_small(log_bounds(log))
-    served = serve_range_requests(log, requests, bounds=bounds).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    req = requests.join(bounds, "feed", "left").join(served, "request_id", "left")
-    start = F.coalesce(F.col("start_offset"), F.lit(-1))
+    with the number of offsets it returns: those up to its end less those up to its start."""
+    start = F.coalesce(F.col("start_offset"), F.lit(-1)).cast("bigint")
+    ends = requests.where(F.col("end_offset") > start).select(
+        "feed", "request_id", F.explode(F.array(F.struct(start.alias("seq"), F.lit(-1).cast("bigint").alias("weight")),
+                                                F.struct(F.col("end_offset").cast("bigint").alias("seq"),
+                                                         F.lit(1).cast("bigint").alias("weight")))).alias("end"))
+    counted = _offsets_up_to(log, ends.select("feed", "end.seq", "request_id", "end.weight"))
+    served = counted.groupBy("request_id").agg(F.sum(F.col("n") * F.col("weight")).alias("_rows"))
+    req = requests.join(broadcast_if_small(log_bounds(log)), "feed", "left").join(served, "request_id", "left")
     status = (F.when(F.col("max_seq").isNull(), F.lit("unknown_feed"))
                .when(F.col("end_offset") <= start, F.lit("empty"))
                .when((start + 1 < F.col("min_seq")) | (F.col("end_offset") > F.col("max_seq")), F.lit("clipped"))
@@ -283,3 +301,18 @@ def log_integrity(log: DataFrame) -> DataFrame:
     return agg.select("feed", "min_seq", "max_seq", "offsets",
                       (F.col("max_seq") - F.col("min_seq") + 1 - F.col("offsets")).alias("missing"),
                       (F.col("_rows") - F.col("offsets")).cast("bigint").alias("repeated_rows"))
+
+
+def upkeep(log: DataFrame, records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The log after one round of upkeep: without the rows that commits have consumed, with the new records behind it.
+
+    ``records`` (``record_id, feed, received_at, rsvp``) are numbered by arrival after their feed's highest offset, or its
+    highest commit where the log holds nothing any more; repeated record ids count once.  New records stay even
+    if a commit lies ahead of them.
+    """
+    top = log_bases(log).join(committed_offsets(commits), "feed", "full_outer")
+    bases = top.select("feed", F.greatest(F.coalesce("base", "committed"), F.lit(-1)).alias("base"))
+    fresh = records.select("feed", "received_at", "record_id", F.col("rsvp").alias("value"))
+    added = assign_offsets(fresh, ["received_at", "record_id"], base=bases, distinct=True)
+    added = added.withColumn("timestamp", arrival_second(F.col("received_at")))
+    return trim_committed(log, commits).unionByName(added.select(*LOG_COLUMNS))

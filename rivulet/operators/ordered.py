@@ -112,3 +112,14 @@ def running_max_before(runs: DataFrame, group_cols: list[str], value_col: str,
     out = join_on(runs, broadcast_if_small(stats), [RUN, *group_cols])
     return (out.withColumn(out_col, F.greatest(F.max(value_col).over(within), F.col("_carry")))
                .drop(RUN, POS, "_carry"))
+
+
+def running_count(runs: DataFrame, group_cols: list[str], flag: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: how many rows of the group up to and with this one have ``flag``."""
+    flagged = runs.withColumn("_flag", flag.cast("bigint"))
+    within = Window.partitionBy(RUN, *group_cols).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = _run_window(group_cols).rowsBetween(Window.unboundedPreceding, -1)
+    stats = flagged.groupBy(RUN, *group_cols).agg(F.sum("_flag").alias("_n"))
+    stats = stats.withColumn("_carry", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = join_on(flagged, broadcast_if_small(stats), [RUN, *group_cols])
+    return out.withColumn(out_col, F.sum("_flag").over(within) + F.col("_carry")).drop(RUN, POS, "_flag", "_carry")

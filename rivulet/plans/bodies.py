@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.captures import capture_failures, capture_lines, decoded_bodies, frame_bodies, retry_outcomes
+from rivulet.operators.captures import capture_failures, capture_lines, decoded_bodies, feed_outages, frame_bodies, retry_outcomes
 from rivulet.operators.landings import landed_lines, repeated_landings
 from rivulet.functions.text import frame_lines
 from rivulet.sources.tables import read_table
@@ -95,3 +95,19 @@ FROM (SELECT feed, fetch_id, bool_or(attempt > 1) AS retried,
       FROM fetch_attempts GROUP BY feed, fetch_id)
 GROUP BY feed
 """
+
+
+def outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells in which every fetch of a feed failed, with the success that ended them."""
+    return feed_outages(read_table(spark, base_dir, "fetch_attempts"))
+
+
+OUTAGES_SQL = """
+WITH a AS (SELECT *, coalesce(status BETWEEN 200 AND 299, false) AS ok FROM fetch_attempts),
+     n AS (SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY feed ORDER BY requested_at, attempt_id
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - ok::int AS spell FROM a)
+SELECT arg_min(attempt_id, (requested_at, attempt_id)) FILTER (WHERE NOT ok) AS first_attempt_id, feed,
+       min(requested_at) FILTER (WHERE NOT ok) AS started_at, max(requested_at) FILTER (WHERE ok) AS ended_at,
+       count(*) FILTER (WHERE NOT ok) AS failed_attempts
+FROM n GROUP BY feed, spell HAVING count(*) FILTER (WHERE NOT ok) > 0
+"""

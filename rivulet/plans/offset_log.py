@@ -300,3 +300,25 @@ SELECT acc.feed, acc.batch_id, acc.committed_at, count(*) AS offsets, min(d."tim
 FROM d JOIN acc ON acc.feed = d.feed AND d.seq > acc.prev AND d.seq <= acc.committed
 GROUP BY acc.feed, acc.batch_id, acc.committed_at
 """
+
+
+def maintain_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the new feed records to a working copy of the log and drop what was consumed, published as one version."""
+    log_path = f"{run_dir(spark, 'upkeep')}/log"
+    publish_log(read_table(spark, base_dir, "offset_log"), log_path)
+    log, commits = read_log(spark, log_path), read_table(spark, base_dir, "feed_commits")
+    publish_log(off.upkeep(log, read_table(spark, base_dir, "feed_records"), commits), log_path)
+    return read_log(spark, log_path).select(*off.LOG_COLUMNS)
+
+
+MAINTAIN_LOG_SQL = """
+WITH c AS (SELECT feed, max(committed) AS c FROM feed_commits GROUP BY feed),
+     l AS (SELECT feed, max(seq) AS top FROM offset_log GROUP BY feed),
+     r AS (SELECT DISTINCT ON (record_id) * FROM feed_records)
+SELECT DISTINCT o.feed, o.seq, o."timestamp", o.value FROM offset_log o LEFT JOIN c ON c.feed = o.feed
+WHERE o.seq > coalesce(c.c, -1)
+UNION ALL
+SELECT r.feed, greatest(coalesce(l.top, c.c, -1), -1) + row_number() OVER (PARTITION BY r.feed ORDER BY received_at, record_id),
+       date_trunc('second', received_at), rsvp
+FROM r LEFT JOIN l ON l.feed = r.feed LEFT JOIN c ON c.feed = r.feed
+"""

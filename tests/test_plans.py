@@ -20,6 +20,7 @@ WITH_SQL = [
     (bodies.document_lines, bodies.DOCUMENT_LINES_SQL),
     (bodies.http_failures, bodies.HTTP_FAILURES_SQL),
     (bodies.fetch_retries, bodies.FETCH_RETRIES_SQL),
+    (bodies.outages, bodies.OUTAGES_SQL),
     (bodies.landed_repeats, bodies.LANDED_REPEATS_SQL),
     (offset_log.number_events, offset_log.NUMBER_EVENTS_SQL),
     (offset_log.number_records, offset_log.NUMBER_RECORDS_SQL),
@@ -31,6 +32,7 @@ WITH_SQL = [
     (offset_log.trim_log, offset_log.TRIM_LOG_SQL),
     (offset_log.out_of_order_commits, offset_log.OUT_OF_ORDER_COMMITS_SQL),
     (offset_log.merge_log, offset_log.MERGE_LOG_SQL),
+    (offset_log.maintain_log, offset_log.MAINTAIN_LOG_SQL),
     (offset_log.log_health, offset_log.LOG_HEALTH_SQL),
     (offset_log.consumer_lag, offset_log.CONSUMER_LAG_SQL),
     (offset_log.replay_commits, offset_log.REPLAY_COMMITS_SQL),
@@ -49,6 +51,7 @@ WITH_SQL = [
     (archives.records_orc_round_trip, archives.RECORDS_ROUND_TRIP_SQL),
     (archives.records_csv_round_trip, archives.RECORDS_ROUND_TRIP_SQL),
     (archives.records_by_feed_round_trip, archives.RECORDS_ROUND_TRIP_SQL),
+    (archives.compacted_records, archives.RECORDS_ROUND_TRIP_SQL),
     (archives.event_payload_archive_counts, archives.EVENT_PAYLOAD_ARCHIVE_COUNTS_SQL),
     (generator.generator_runs, generator.GENERATOR_RUNS_SQL),
     (generator.generator_option_checks, generator.GENERATOR_OPTION_CHECKS_SQL),
