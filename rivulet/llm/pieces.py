@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 N_BEST = 4
-CACHED_WORDS = 500_000  # words a worker process keeps; beyond it the store starts anew
-ROWS_AT_ONCE = 2_000
+CACHED_WORDS = 300_000  # words a worker process keeps; beyond it the store starts anew
+SLICE_BYTES = 2 << 20  # text segmented at once; a longer text makes a slice of its own
 LONG_WORD = 64  # characters
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_SWAPPED = str.maketrans(f" {SPACE}", f"{SPACE} ")  # in a word, a plain space stands for the mark as a character of the text
 
 _ALTERNATIVES = "array<struct<score:double,changes:array<struct<word:int,ids:array<int>>>>>"
 
@@ -38,8 +39,6 @@ class PieceModel:
     covers are written as bytes, each less likely than any piece.
     """
 
-    _kept: dict[str, PieceModel] = {}
-
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
@@ -59,18 +58,43 @@ class PieceModel:
 
     @classmethod
     def of(cls, path: str) -> PieceModel:
-        """The process's model for this file: words met by earlier tasks stay known."""
-        if path not in cls._kept:
-            cls._kept[path] = cls(path)
-        return cls._kept[path]
+        """The process's model for this file: words met by earlier tasks stay known.
+
+        Kept in an attribute that only workers set, as a task's copy of the class brings its own values of all others.
+        """
+        if getattr(cls, "latest", (None,))[0] != path:
+            cls.latest = path, cls(path)
+        return cls.latest[1]
 
     def _forget(self) -> None:
-        self.best: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        """Start an empty store: a word's number, its ids in one array with all others, its score and gap."""
+        self.place: dict[str, int] = {}
+        self.ids, self.ends = np.empty(1 << 18, np.int32), np.zeros(1 << 16, np.int64)
+        self.rated = np.zeros((2, 1 << 16))
+
+    def _store(self, words: list[str], ids: np.ndarray, sizes: np.ndarray, score: np.ndarray, gap: np.ndarray) -> None:
+        known, used = len(self.place), int(self.ends[len(self.place)])
+        after, total = known + len(words), used + len(ids)
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), total), np.int32)])
+        if after >= len(self.ends):
+            more = max(len(self.ends), after)
+            self.ends = np.concatenate([self.ends, np.zeros(more, np.int64)])
+            self.rated = np.hstack([self.rated, np.zeros((2, more))])
+        self.ids[used:total] = ids
+        self.ends[known + 1:after + 1] = used + np.cumsum(sizes)
+        self.rated[:, known:after] = score, gap
+        self.place.update(zip(words, range(known, after)))
+
+    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        """A known word's best segmentation, its score and how far the second best falls behind."""
+        at = self.place[word]
+        return tuple(self.ids[self.ends[at]:self.ends[at + 1]].tolist()), *self.rated[:, at].tolist()
 
     def _from(self, word: str, i: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """Pieces that start at place ``i``: their end, score and ids."""
         if word[i] not in self.pieces:
-            spelled = word[i].encode("utf-8", "surrogatepass")
+            spelled = (SPACE if word[i] == " " else word[i]).encode("utf-8", "surrogatepass")
             yield i + 1, self.byte_score * len(spelled), tuple(self.bytes[b] for b in spelled)
         for j in range(i + 1, len(word) + 1):
             part = word[i:j]
@@ -103,7 +127,7 @@ class PieceModel:
 
         Characters written as one byte, such as line ends, count as pieces here.
         """
-        spelled = {chr(b): (self.byte_score, (i,)) for b, i in self.bytes.items() if b < 128}
+        spelled = {chr(b): (self.byte_score, (i,)) for b, i in self.bytes.items() if b < 128 and chr(b) != " "}
         known = spelled | self.pieces
         self.covered = {name for name in known if len(name) == 1}
         prefixes = list(self.prefixes | self.covered)
@@ -137,9 +161,11 @@ class PieceModel:
         Very long words and words with characters that take several bytes are searched one by one.
         """
         plain = [w for w in words if len(w) <= LONG_WORD and self.covered.issuperset(w)]
-        if len(plain) < len(words):
-            kept = set(plain)
-            self.best.update((w, self.viterbi(w)) for w in words if w not in kept)
+        kept = set(plain) if len(plain) < len(words) else ()
+        for word in words if kept != () else ():
+            if word not in kept:
+                ids, score, gap = self.viterbi(word)
+                self._store([word], np.array(ids, np.int32), np.array([len(ids)]), np.array([score]), np.array([gap]))
         if not plain:
             return
         # Each word takes one place more than it has characters: the last is its end.
@@ -163,10 +189,8 @@ class PieceModel:
             used[at] = True
             at = at - back[at]
             at = at[inside[at] > 0]
-        chosen = ids[used].tolist()
-        cuts = np.cumsum(used)[ends].tolist()
-        self.best.update((w, (tuple(chosen[a:b]), score, gap)) for w, a, b, score, gap in zip(
-            plain, [0, *cuts], cuts, first[ends].tolist(), (first[ends] - second[ends]).tolist()))
+        cuts = np.cumsum(used)[ends]
+        self._store(plain, ids[used], np.diff(cuts, prepend=0), first[ends], first[ends] - second[ends])
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations with their scores, best first, by backward A* search."""
@@ -176,13 +200,19 @@ class PieceModel:
                 forward[j] = max(forward[j], forward[i] + score)
                 into[j].append((i, score, ids))
         order, found = count(), []
-        agenda = [(-forward[-1], next(order), len(word), 0.0, ())]
+        agenda = [(-forward[-1], next(order), len(word), 0.0, None)]
         while agenda and len(found) < n:
-            _, _, at, behind, ids = heapq.heappop(agenda)
+            _, _, at, behind, path = agenda.pop(0)
             if not at:
-                found.append((behind, ids))
-            for i, score, own in into[at]:
-                heapq.heappush(agenda, (-(forward[i] + score + behind), next(order), i, score + behind, own + ids))
+                ids = []
+                while path:
+                    own, path = path
+                    ids.extend(own)
+                found.append((behind, tuple(ids)))
+                continue
+            agenda += [(-(forward[i] + score + behind), next(order), i, score + behind, (own, path)) for i, score, own in into[at]]
+            # An entry counts as much as the best whole path through it, so only as many as are still wanted can matter.
+            agenda = heapq.nsmallest(n - len(found), agenda)
         return found
 
     def words(self, texts: pa.Array) -> pa.ListArray:
@@ -197,7 +227,7 @@ class PieceModel:
             return cut
         order = np.arange(len(texts))
         order[rows] = len(texts) + np.arange(len(rows))
-        found = [_WORD.findall(SPACE + t.replace(" ", SPACE)) for t in texts.take(pa.array(rows)).to_pylist()]
+        found = [_WORD.findall(SPACE + t.translate(_SWAPPED)) for t in texts.take(pa.array(rows)).to_pylist()]
         return pa.concat_arrays([cut, pa.array(found, cut.type)]).take(pa.array(order))
 
     def encode(self, texts: pa.Array, n: int) -> pa.RecordBatch:
@@ -207,20 +237,20 @@ class PieceModel:
         starts = np.concatenate([[0], np.cumsum(np.asarray(words.value_lengths()))])
         coded = pc.dictionary_encode(words.flatten())
         names, code = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-        if len(self.best) > CACHED_WORDS:
+        new = [name for name in names if name not in self.place]
+        if len(self.place) + len(new) > CACHED_WORDS:
             self._forget()
-        self.learn([name for name in names if name not in self.best])
-        known = [self.best[name] for name in names]
-        sizes = np.array([len(k[0]) for k in known], np.int64)
-        ids = np.array([i for k in known for i in k[0]], np.int32)
-        score, gap = (np.array([k[c] for k in known], float) for c in (1, 2))
+            new = names
+        self.learn(new)
+        at = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))
+        sizes, gap = self.ends[at + 1] - self.ends[at], self.rated[1, at]
         empty = np.asarray(pc.equal(pc.binary_length(texts), 0))
         used = code[np.repeat(~empty, np.diff(starts))]
         starts = np.concatenate([[0], np.cumsum(np.where(empty, 0, np.diff(starts)))])
         lengths = sizes[used]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        spread = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[used] - ends[:-1], lengths)]
-        totals = np.concatenate([[0.0], np.cumsum(score[used])])
+        spread = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[at][used] - ends[:-1], lengths)]
+        totals = np.concatenate([[0.0], np.cumsum(self.rated[0, at][used])])
         totals = totals[starts[1:]] - totals[starts[:-1]]
         others = [self._others(names, used[a:b], gap[used[a:b]], total, n)
                   for a, b, total in zip(starts[:-1], starts[1:], totals.tolist())]
@@ -238,9 +268,9 @@ class PieceModel:
         near = np.argsort(gap, kind="stable")[:n - 1] if len(gap) < 4 * n else np.argpartition(gap, n - 2)[:n - 1]
         paths = [(0.0, [])]
         for at in near.tolist():
-            options = self.n_best(names[code[at]], n)
-            paths = heapq.nsmallest(n, ((loss + options[0][0] - score, changes + ([{"word": at, "ids": ids}] if k else []))
-                                        for loss, changes in paths for k, (score, ids) in enumerate(options)),
+            best, top, _ = self.best(names[code[at]])
+            options = [(0.0, [])] + [(top - score, [{"word": at, "ids": ids}]) for score, ids in self.n_best(names[code[at]], n) if ids != best]
+            paths = heapq.nsmallest(n, ((loss + more, changes + change) for loss, changes in paths for more, change in options),
                                     key=lambda p: p[0])
         return [{"score": total - loss, "changes": changes} for loss, changes in paths[1:]]
 
@@ -264,10 +294,15 @@ def _encode(model_file: str, n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel.of(model_file)
         for batch in batches:
-            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(k, ROWS_AT_ONCE)
+            ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), np.int64) + 1)
+            row = 0
+            while row < batch.num_rows:
+                until = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE_BYTES, "right")))
+                rows = batch.slice(row, until - row)
                 found = model.encode(rows.column("text"), n)
-                yield pa.RecordBatch.from_arrays([rows.column("row"), *found.columns], ["row", *found.schema.names])
+                same = pc.equal(model.decode(found.column("ids")), rows.column("text").cast(pa.string()).fill_null(""))
+                yield pa.RecordBatch.from_arrays([rows.column("row"), *found.columns, same], ["row", *found.schema.names, "decodes_back"])
+                row = until
     return run
 
 
@@ -276,11 +311,12 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Dat
 
     Returns ``row`` (a struct of the document's columns, which may have any names beside ``text``), ``ids`` and ``score`` of the
     best segmentation and the next ``n_best - 1`` as ``alternatives``: each with its score and the words whose
-    pieces differ.  A null or empty text has no pieces.
+    pieces differ; ``decodes_back`` says whether the ids spell the text again.  A null or empty text has no pieces.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].cast("string").alias("text"))
     return rows.mapInArrow(_encode(model_file, max(2, n_best)), f"row {rows.schema['row'].dataType.simpleString()}, "
-                                                               f"ids array<int>, score double, alternatives {_ALTERNATIVES}")
+                                                               f"ids array<int>, score double, alternatives {_ALTERNATIVES}, "
+                                                               "decodes_back boolean")
 
 
 def decode_pieces(ids, model_file: str):

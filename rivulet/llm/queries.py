@@ -37,9 +37,7 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document in subword pieces: the best segmentation, the next three, and whether it decodes to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = pieces.encode_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
-    same = pieces.decode_pieces(F.col("ids"), model) == F.coalesce("row.text", F.lit(""))
-    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "alternatives",
-                        same.alias("decodes_back"))
+    return found.select("row.doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "ids", "alternatives", "decodes_back")
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
-    """Score from which rows count as positive, halfway between two rows, for the best F1."""
+    """Score from which rows count as positive, halfway between two rows, for the best F1; none does without examples."""
+    if not truth.any():
+        return np.inf
     order = np.argsort(-scores, kind="stable")
     ranked, hits = scores[order], np.cumsum(truth[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, truth.sum()))
@@ -66,15 +68,18 @@ def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
 
 
-def fit_chain(words: np.ndarray, labels: np.ndarray) -> list[Link]:
-    """Train one model for each column of ``labels`` in turn on ``words`` (rows by words, 0 or 1)."""
+def fit_chain(words: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
+    """Train one model for each column of ``labels`` in turn on ``words`` (rows by words, 0 or 1).
+
+    ``folds`` gives each row's fold, from 0 to ``FOLDS - 1``.
+    """
     every, chain = np.arange(len(words)), []
     x = np.hstack([words, np.zeros((len(words), labels.shape[1]), np.float32), np.ones((len(words), 1), np.float32)])
     for i, truth in enumerate(labels.T.astype(float)):
         seen = np.delete(np.arange(x.shape[1]), np.s_[words.shape[1] + i:x.shape[1] - 1])  # not this or later categories
         known, held_out = x[:, seen], np.zeros(len(words))
         for k in range(FOLDS):
-            out = every % FOLDS == k
+            out = folds == k
             held_out[out] = _sigmoid(known[out] @ fit_logistic(known, truth, every[~out]))
         chain.append(Link(fit_logistic(known, truth, every), best_threshold(held_out, truth)))
         x[:, words.shape[1] + i] = held_out
@@ -94,7 +99,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         found = [np.unique(w.hashes[a:b]).view(np.int64) for w in hash_words(batch.column("text"), True, True)
                  for a, b in zip(w.first[:-1], w.first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("truth"), pa.array(found, pa.list_(pa.int64()))], ["truth", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("truth"), pa.array(found, pa.list_(pa.int64()))],
+                                         ["number", "truth", "words"])
 
 
 def _telling_words(sample: DataFrame, categories: int) -> np.ndarray:
@@ -143,23 +149,24 @@ def score_categories(docs: DataFrame, labels: DataFrame, categories: list[str])
     trained on.  At most ``TRAINING_ROWS`` labelled documents are used for training, all documents are scored.
     Returns ``row`` (a struct of the document's columns, which may have any names beside ``doc_id`` and
     ``text``), ``scores`` and ``flags``, one entry for each category.  A null or empty text is scored as one without
-    words.  Without usable labels nothing is flagged and all scores are 0.
+    words.  Without usable labels nothing is flagged and all scores are 0; a category without a positive example is never flagged.
     """
     truth = F.array(*(F.expr(c).cast("int") for c in categories))
     known = labels.select(F.col("doc_id").alias("labelled"), truth.alias("truth")).where(
         F.col("labelled").isNotNull() & ~F.exists("truth", lambda t: t.isNull()))
     known = known.orderBy(F.xxhash64("labelled"), "labelled").limit(TRAINING_ROWS)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = write_table(texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("truth", "text")
-                         .mapInArrow(_distinct_words, "truth array<int>, words array<long>"), "sample")
+    sample = write_table(texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))
+                         .select(F.xxhash64("labelled").alias("number"), "truth", "text")
+                         .mapInArrow(_distinct_words, "number long, truth array<int>, words array<long>"), "sample")
     vocabulary = _telling_words(sample, len(categories))
     inside = F.array_intersect("words", F.array(*(F.lit(int(w)) for w in vocabulary)).cast("array<long>"))
-    rows = sample.select("truth", inside.alias("words")).toArrow()
+    rows = sample.select("number", "truth", inside.alias("words")).toArrow().sort_by("number")  # any order of rows trains the same models
     if len(rows):
         row = np.repeat(np.arange(len(rows)), np.asarray(pc.list_value_length(rows["words"])))
         words = np.asarray(pc.list_flatten(rows["words"])).astype(np.int64)
         truths = np.asarray(pc.list_flatten(rows["truth"])).reshape(len(rows), -1)
-        chain = fit_chain(_presence(len(rows), row, words, vocabulary), truths)
+        chain = fit_chain(_presence(len(rows), row, words, vocabulary), truths, np.asarray(rows["number"]) % FOLDS)
     else:
         chain = [Link(np.append(np.zeros(i), -np.inf), 0.5) for i in range(len(categories))]
     whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].cast("string").alias("text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm import toxicity, vectors, warc
@@ -30,6 +31,26 @@ def test_chain_finds_toxic_texts_it_was_not_trained_on(spark):
     assert toxicity.score_categories(every.limit(0), labels, ["poor", "toxic"]).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [599, 600, 601])
+def test_clean_labels_flag_nothing(spark, labelled):
+    """Made-up texts that are all good and harmless."""
+    rows = [(i, f"word{i % 17} and others{i % 5}", 0, 0) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, poor int")
+    got = toxicity.score_categories(docs, docs.where(F.col("doc_id") < labelled), ["poor", "toxic"])
+    assert got.where(F.exists("flags", lambda f: f)).count() == 0
+
+
+def test_training_does_not_depend_on_the_order_of_rows(spark):
+    """Made-up texts in which "grobble" is toxic, often but not always."""
+    rows = [(i, f"w{'abcde'[i % 5]} {'grobble' if i % 3 == 0 else 'fine'} {'abcdefg'[i % 7]}x", int(i % 3 == 0 and i % 11 > 0)) for i in range(300)]
+    scores = []
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string, toxic int").repartition(3)
+        found = toxicity.score_categories(docs, docs.where("doc_id < 200"), ["toxic"]).collect()
+        scores.append({r.row.doc_id: (r.scores, r.flags) for r in found})
+    assert scores[0] == scores[1] and any(flags[0] for _, flags in scores[0].values())
+
+
 def test_linked_vectors_equal_all_pairs_compared(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))
