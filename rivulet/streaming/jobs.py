@@ -1,9 +1,8 @@
-"""End-to-end jobs: preview a generated stream; archive HTTP feeds and report failed fetches."""
+"""End-to-end jobs: preview a generated stream; archive HTTP feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.records import as_feed_records
@@ -43,35 +42,3 @@ def archive_http_feed(spark: SparkSession, urls: list[str], path: str, checkpoin
     records.printSchema()
     default = {"processingTime": "1 second"} if follow else {"availableNow": True}
     return start_archive(records, path, checkpoint, fmt, trigger=trigger or default)
-
-
-def http_ingest_streams(spark: SparkSession, urls: list[str], recorded: bool = False, **options: str):
-    """The ``http_lines`` stream with details, split into ``(lines, failures)``.
-
-    ``lines`` are ``(timestamp, rsvp)`` records; ``failures`` are ``(url, status, error)``
-    for fetches that gave no lines.
-    """
-    register_sources(spark)
-    reader = (spark.readStream.format("http_lines").option("urls", ",".join(urls)).option("details", "true")
-              .option("recorded", str(recorded).lower()))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    rows = reader.load()
-    lines = as_feed_records(rows.where(F.col("error").isNull()))
-    failures = rows.where(F.col("error").isNotNull()).select("url", "status", "error")
-    return lines, failures
-
-
-def start_http_ingest(spark: SparkSession, urls: list[str], archive: str, failures: str, checkpoint: str,
-                      recorded: bool = False, trigger: dict | None = None,
-                      **options: str) -> tuple[StreamingQuery, StreamingQuery]:
-    """Archive the lines of HTTP feeds as JSON and report failed fetches, both checkpointed.
-
-    Prints the record schema.  Returns the two running queries (lines, failures);
-    by default each reads every URL once and stops, and a rerun on the same
-    checkpoints reads nothing again.
-    """
-    lines, failed = http_ingest_streams(spark, urls, recorded, **options)
-    lines.printSchema()
-    return (start_archive(lines, archive, f"{checkpoint}/lines", "json", trigger=trigger),
-            start_archive(failed, failures, f"{checkpoint}/failures", "parquet", trigger=trigger))
