@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.working import write_table
+from rivulet.llm.working import join_groups, write_table
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest id reachable.  Alternating star contraction: each pass hangs the
     neighbours of a node under its smallest neighbour, first the larger ones, then the smaller
-    ones, until every component is one star.  Passes use joins and minima only, so a node with very many
+    ones, until every component is one star.  Passes use minima and joins that Spark can split, so a node with very many
     links is never gathered in one task.  Links with a null end and self-links are ignored.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = _fingerprint(edges)
     while before[0]:
         both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        larger = (both.join(_lowest(both), "node").where("root > node")
+        larger = (join_groups(both, _lowest(both), "node").where("root > node")
                   .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
-        joined = larger.join(_lowest(larger), "node")
+        joined = join_groups(larger, _lowest(larger), "node")
         smaller = joined.select(F.explode(F.array(
             F.struct(F.col("root").alias("node"), F.col("low").alias("root")),
             F.struct(F.col("node"), F.col("low").alias("root")))).alias("e")).select("e.*")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from heapq import heapreplace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,29 +82,31 @@ def _pack_tightly(sizes: Sequence[int], shards: int) -> list[int]:
     return placed
 
 
-def _deal_out(sizes: Sequence[int], shards: int) -> list[int]:
-    """Shard of each item, given in falling size: each goes to the shard that holds least."""
-    filled, placed = [(0, s) for s in range(shards)], []
-    for size in sizes:
-        held, shard = filled[0]
-        heapreplace(filled, (held + size, shard))
-        placed.append(shard)
-    return placed
-
-
-def _unevenness(sizes: Sequence[int], placed: Sequence[int]) -> int:
-    filled: Counter = Counter()
-    for size, shard in zip(sizes, placed):
-        filled[shard] += size
-    return sum(f * f for f in filled.values())
+def _even_out(sizes: Sequence[int], placed: list[int], shards: int) -> list[int]:
+    """Move whole items from the fullest shard to the emptiest one for as long as that brings the two closer."""
+    held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
+    for i, shard in enumerate(placed):
+        held[shard].append((sizes[i], i))
+    filled = [sum(size for size, _ in items) for items in held]
+    for items in held:
+        items.sort()
+    while True:
+        full, empty = (f(range(shards), key=filled.__getitem__) for f in (max, min))
+        gap = filled[full] - filled[empty]
+        at = bisect_left(held[full], (gap / 2, -1))
+        size, i = min(held[full][max(0, at - 1):at + 1], key=lambda item: abs(item[0] - gap / 2), default=(gap, -1))
+        if size >= gap:
+            return placed
+        held[full].remove((size, i))
+        insort(held[empty], (size, i))
+        filled[full], filled[empty], placed[i] = filled[full] - size, filled[empty] + size, empty
 
 
 def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
     """Shard of each item, so that the shards' sizes are as near to equal as the items allow.
 
-    Items larger than an even share of what is left get a shard each.  The others share the remaining shards: packed by
-    best fit at the smallest capacity, or dealt out where that is more even, as with few large items, which best fit
-    would stack up beside empty shards.
+    Items larger than an even share of what is left get a shard each.  The others are packed into the remaining shards by best
+    fit at the smallest capacity.  That may leave a shard short or empty, so items then move there from the fullest ones.
     """
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
     alone, left = 0, sum(sizes)
@@ -112,7 +114,7 @@ def fill_shards(sizes: Sequence[int], shards: int) -> list[int]:
         left -= sizes[order[alone]]
         alone += 1
     rest = [sizes[i] for i in order[alone:]]
-    shared = min((f(rest, shards - alone) for f in (_pack_tightly, _deal_out)), key=lambda p: _unevenness(rest, p)) if rest else []
+    shared = _even_out(rest, _pack_tightly(rest, shards - alone), shards - alone) if rest else []
     placed = [0] * len(sizes)
     for i, shard in zip(order, [*range(alone), *(alone + s for s in shared)]):
         placed[i] = shard

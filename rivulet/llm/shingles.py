@@ -1,13 +1,15 @@
 """Near-duplicate documents: MinHash bands propose pairs, parity bitmaps screen them, full sets decide.
 
 A document's set holds its distinct word shingles.  Samples of the set's smallest hashes make
-band keys, equal for similar sets with high probability.  A bitmap flips one bit for each shingle of the
-whole set: two of them never differ in more bits than the sets differ in shingles, so it rules pairs out
-without error.  Pairs that it leaves open are compared on their whole texts.
+band keys, equal for similar sets with high probability.  Folded into a small parity bitmap (an odd sketch), the samples also
+estimate how similar two sets are: likely pairs are compared first, on their whole texts.  Most unlikely
+pairs then lie in one group already.  The others are compared, too, unless a second bitmap, of the whole set, rules them out: two of
+these never differ in more bits than the sets differ in shingles, so no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,16 +20,18 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.words import hash_words, mix, window_hashes
-from rivulet.llm.working import write_table
+from rivulet.llm.working import join_groups, write_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS, ROWS = 50, 7  # a pair at 0.8 shares no band with probability 8e-6
-PARITY_WORDS = 16  # 1024 bits
+PARITY_WORDS = 16  # 1024 bits of the whole set
+SKETCH_WORDS = 8  # 512 bits of the samples
 
 _PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
+_SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
-              + ", ".join(f"{c} long" for c in _PARITY))
+              + ", ".join(f"{c} long" for c in [*_PARITY, *_SKETCH]))
 
 
 def shingle_sets(texts: pa.ChunkedArray | pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -69,19 +73,19 @@ def _signatures(size: int):
                 continue
             counts, digests = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
             bands = np.zeros((n, BANDS), np.uint64)
-            bitmaps = np.zeros((n, PARITY_WORDS), np.int64)
+            bitmaps = np.zeros((n, PARITY_WORDS + SKETCH_WORDS), np.int64)
             for i, s in enumerate(shingle_sets(batch.column("text"), size)):
                 if len(s):
                     counts[i] = len(s)
                     digests[i] = s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))
                     samples = mix(_samples(s, factors, shifts).astype(np.uint64) ^ salts)
                     bands[i] = mix(samples.reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
-                    bitmaps[i] = _flipped(s, PARITY_WORDS)
+                    bitmaps[i] = np.concatenate([_flipped(s, PARITY_WORDS), _flipped(samples, SKETCH_WORDS)])
             ends = pa.array(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32))
             columns = [batch.column("doc_id"), pa.array(counts), *(pa.array(d) for d in digests.view(np.int64).T.copy()),
                        pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
                        *(pa.array(m) for m in bitmaps.T.copy())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands", *_PARITY])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands", *_PARITY, *_SKETCH])
     return run
 
 
@@ -98,11 +102,23 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _differing(columns: list[str]) -> Column:
+    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in columns))
+
+
+def _likely(percent: int) -> Column:
+    """Whether the odd sketches of ``x`` and ``y`` estimate at least the similarity.
+
+    Of k samples k * (1 - s) differ; each flips a bit in either sketch, and bits flipped twice are clear again.
+    """
+    bits, flips = 64 * SKETCH_WORDS, 2 * BANDS * ROWS * (100 - percent) / 100
+    return _differing(_SKETCH) <= math.ceil(bits / 2 * (1 - (1 - 2 / bits) ** flips))
+
+
 def _close(percent: int) -> Column:
     """Whether the bitmaps of ``x`` and ``y`` allow the similarity: sets with n and m shingles may
     differ in (n + m) * (1 - s) / (1 + s) of them."""
-    differing = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _PARITY))
-    return differing * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+    return _differing(_PARITY) * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -113,34 +129,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     union; ``component_id`` is the smallest id reachable by links and ``kept`` marks that document.
 
     Equal sets are collapsed first.  In each band's bucket every member is compared with the
-    members of lowest and highest id; buckets whose members are then still in several components
-    get all their remaining pairs across components compared, so no component is left split by a
-    bucket's size.  Texts that are null, empty or blank have an empty set and link with nothing.
+    members of lowest and highest id where the sketches call them similar; buckets whose members are then still in several
+    components get all their remaining pairs across components compared, so no component is left split by a
+    bucket's size or by a poor estimate.  Texts that are null, empty or blank have an empty set and link with nothing.
     Rows repeated with one id count as one document; rows without an id are kept and link with nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = write_table(texts.mapInArrow(_signatures(shingle_words), _SIGNATURE), "signatures")
     named = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
+    sets = signed.select("doc_id", "n_shingles", "set_a", "set_b")
     members = write_table(
-        signed.select("doc_id", "n_shingles", "set_a", "set_b").join(firsts, ["set_a", "set_b"], "left")
-        .select("doc_id", "n_shingles",
-                F.when(F.col("n_shingles") > 0, F.col("first_id")).alias("first_id")), "copies")
+        join_groups(sets.where("n_shingles > 0"), firsts, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "first_id")
+        .union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.lit(None).cast("long"))), "copies")
     heads = write_table(named.join(members.where("doc_id = first_id").select("doc_id").distinct(), "doc_id")
                         .dropDuplicates(["doc_id"]), "heads")
 
     keys = heads.select("doc_id", F.explode("bands").alias("band"))
     buckets = (keys.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
                                         F.max("doc_id").alias("high")).where("n > 1").drop("n"))
-    placed = write_table(keys.join(buckets, "band"), "buckets")
-    bitmaps = heads.select("doc_id", "n_shingles", *_PARITY)
+    placed = write_table(join_groups(keys, buckets, "band"), "buckets")
+    sketches = heads.select("doc_id", *_SKETCH)
 
     ends = placed.select("doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id <> end")
     pairs = ends.select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct()
-    screened = (pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.doc_id"))
-                .join(bitmaps.alias("y"), F.col("b") == F.col("y.doc_id"))
-                .where(_close(similarity_percent)).select("a", "b"))
-    tested = write_table(screened, "pairs")
+    likely = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
+              .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+              .where(_likely(similarity_percent)).select("a", "b"))
+    tested = write_table(likely, "pairs")
     links = _confirm(tested, texts, shingle_words, similarity_percent)
     groups = write_table(connected_components(links), "groups")
 
@@ -148,7 +164,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 .select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")))
     labelled = write_table(labelled, "labelled")
     split = labelled.groupBy("band").agg(F.min("group").alias("p"), F.max("group").alias("q")).where("p < q")
-    open_rows = write_table(labelled.join(split.select("band"), "band").join(heads.drop("set_a", "set_b"), "doc_id"),
+    open_rows = write_table(join_groups(labelled, split.select("band"), "band").join(heads.drop("set_a", "set_b", *_SKETCH), "doc_id"),
                             "open")
     first_shared = F.element_at(F.array_intersect("x.bands", "y.bands"), 1)  # a pair is met once, not once a band
     across = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.band") == F.col("y.band"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.words import mix
-from rivulet.llm.working import write_table
+from rivulet.llm.working import join_groups, write_table
 from rivulet.session import working_tables
 
 TABLES = 16
@@ -168,8 +168,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     copies = rows.where("usable AND vector IS NOT NULL").groupBy("group", "vector_key").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
     with working_tables(embeddings.sparkSession) as made:
-        named = write_table(rows.join(copies, ["group", "vector_key"], "left")
-                            .select("vec_id", "group", "vector", "first_id", "weight"), "named")
+        known = join_groups(rows.where("vector_key IS NOT NULL"), copies, ["group", "vector_key"])
+        others = rows.where("vector_key IS NULL").withColumns({"first_id": F.lit(None).cast("long"), "weight": F.lit(None).cast("long")})
+        named = write_table(known.select("vec_id", "group", "vector", "first_id", "weight")
+                            .union(others.select("vec_id", "group", "vector", "first_id", "weight")), "named")
         heads = named.where("vec_id = first_id").dropDuplicates(["vec_id"]).select("vec_id", "weight", "group", "vector")
         celled = write_table(heads.mapInArrow(_cells, "vec_id long, weight long, vector array<double>, cells array<long>"),
                              "cells")
@@ -179,7 +181,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
         side = F.pmod(F.xxhash64("vec_id"), F.col("sides"))
         spread = F.transform(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1), lambda other: F.struct(
             F.least("side", other).alias("low"), F.greatest("side", other).alias("high")))
-        tiles = (entries.join(shared, "cell").withColumn("side", side)
+        tiles = (join_groups(entries, shared, "cell").withColumn("side", side)
                  .select("vec_id", "cell", "side", F.explode(spread).alias("tile"))
                  .select("vec_id", "cell", "side", "tile.low", "tile.high").join(celled, "vec_id")
                  .repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.working import shuffle_cleanup, write_table
+from rivulet.llm.working import join_groups, shuffle_cleanup, write_table
 from rivulet.session import run_dir
 
 SEGMENT_BYTES = 32 << 10
@@ -120,7 +120,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     keyed = pages.withColumn("payload", F.sha1(F.col("html").cast("binary")))
     firsts = keyed.groupBy("payload").agg(F.min("page_id").alias("first_id"))
-    records = keyed.join(firsts, "payload").select("page_id", "url", "html", "first_id").mapInArrow(_write, "record binary")
+    records = join_groups(keyed, firsts, "payload").select("page_id", "url", "html", "first_id").mapInArrow(_write, "record binary")
     with shuffle_cleanup(pages.sparkSession):
         (records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n")
          .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

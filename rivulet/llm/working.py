@@ -39,3 +39,12 @@ def write_table(df: DataFrame, name: str, outlives: list[str] | None = None) ->
     if outlives is not None:
         outlives.remove(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with what grouping them by ``keys`` gave, where one key may hold a large part of the rows.
+
+    The groups are written first.  The join then deals out both sides anew, and Spark can split the rows of a frequent key
+    over many tasks; it cannot where one side still lies as the grouping left it.
+    """
+    return rows.join(write_table(groups, "grouped"), keys, how)

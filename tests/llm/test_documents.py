@@ -51,6 +51,33 @@ def test_similar_sets_with_unlike_samples_are_linked(spark):
     assert [r.component_id for r in shingles.near_duplicates(rows, 1, 80).collect()] == [1, 1]
 
 
+def test_a_poor_estimate_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_likely", lambda percent: F.lit(False))
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[:90]), " ".join(words[10:]), " ".join(words[20:] + words[:5])]  # 80 of 100 words are shared
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in shingles.near_duplicates(rows, 1, 80).orderBy("doc_id").collect()] == [0, 0, 0]
+
+
+def test_a_third_of_all_rows_under_one_key(spark):
+    rows = spark.createDataFrame([(i, "one and the same made-up text" if i % 3 == 0 else f"text {i} of {i * 7}" if i % 3 == 1 else " ")
+                                  for i in range(3_000)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in shingles.near_duplicates(rows).collect()}
+    assert got == {i: 0 if i % 3 == 0 else i for i in range(3_000)}
+
+
+@pytest.mark.parametrize("sizes", [[7] * 10_000, [500] * 20, [500] * 20 + [3] * 100, [10_000, 40, 30, 20, 10] + [5] * 60, []])
+def test_shards_are_filled_by_best_fit_and_evened_out(monkeypatch, sizes):
+    packed = []
+    best_fit = shards.best_fit_decreasing
+    monkeypatch.setattr(shards, "best_fit_decreasing", lambda s, c: packed.append(len(s)) or best_fit(s, c))
+    filled = Counter()
+    for size, shard in zip(sizes, shards.fill_shards(sizes, 16)):
+        filled[shard] += size
+    rest = [n for n in (filled[s] for s in range(16)) if n < 10_000]
+    assert bool(packed) == bool(sizes) and max(rest, default=0) - min(rest, default=0) <= max((s for s in sizes if s < 10_000), default=0)
+
+
 def test_rows_without_an_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (5, "a b c")], "doc_id long, text string")
     got = shingles.near_duplicates(rows, 2).collect()
