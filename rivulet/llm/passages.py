@@ -8,6 +8,7 @@ share an equal short anchor there.  Around repeated anchors all full windows are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -21,6 +22,7 @@ from rivulet.llm.working import write_table
 from rivulet.session import working_tables
 
 WINDOW_WORDS = 50
+_WORD = re.compile(rb"[^ \t-\r]+")
 # Perfect difference sets: every shift modulo the period is a difference of two members.
 COVERS = {1: [0], 3: [0, 1], 7: [0, 1, 3], 13: [0, 1, 3, 9], 21: [0, 1, 4, 14, 16], 31: [0, 1, 3, 8, 12, 18]}
 
@@ -34,7 +36,9 @@ def _cover(window: int) -> tuple[int, np.ndarray, int]:
 
 
 def _batch(keys: np.ndarray, rows: list[np.ndarray], places: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
+    def join(parts: list[np.ndarray], kind: type) -> np.ndarray:
+        return np.concatenate(parts) if parts else np.empty(0, kind)
+
     return pa.RecordBatch.from_arrays(
         [pa.array(join(hashes, np.uint64).view(np.int64)), pa.array(keys[join(rows, np.int64)]),
          pa.array(join(places, np.int64).astype(np.int32))], ["hash", "key", "place"])
@@ -86,23 +90,30 @@ def _covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(change[:-1]) > 0)
 
 
-def _cut(window: int):
+def _joined(text: bytes, stays: np.ndarray) -> bytes:
+    """The words that stay, joined by one space."""
+    return b" ".join(compress(text.split(), stays.tolist()))
+
+
+def _spaced(text: bytes, stays: np.ndarray) -> bytes:
+    """``text`` without the words that go and the white space right behind each; all other white space stays."""
+    starts = [word.start() for word in _WORD.finditer(text)] + [len(text)]
+    edges = np.flatnonzero(np.diff(stays, prepend=False, append=False)).tolist()  # where a run of words that stay begins or ends
+    return text[:starts[0]] + b"".join(text[starts[a]:starts[b]] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _cut(window: int, keep_space: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, starts = batch.column("text"), batch.column("places")
             kept, counts, removed = [], [], []
-            for text, places in zip(texts, starts):
-                words = (text.as_py() or "").encode().split()
-                gone = np.empty(0, np.int64)
+            for text, places in zip(batch.column("text"), batch.column("places")):
+                text = (text.as_py() or "").encode()
+                stays = np.ones(len(text.split()), bool)
                 if places.is_valid:
-                    gone = _covered(np.asarray(places.values), window, len(words))
-                counts.append(len(words))
-                removed.append(len(gone))
-                if len(gone):
-                    stays = np.ones(len(words), bool)
-                    stays[gone] = False
-                    words = compress(words, stays.tolist())
-                kept.append(b" ".join(words).decode())
+                    stays[_covered(np.asarray(places.values), window, len(stays))] = False
+                counts.append(len(stays))
+                removed.append(len(stays) - np.count_nonzero(stays))
+                kept.append((_spaced if keep_space else _joined)(text, stays).decode())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string()), pa.array(counts, pa.int64()),
                                               pa.array(removed, pa.int64())], ["row", "kept_text", "n_words", "n_removed"])
     return run
@@ -118,12 +129,12 @@ def _repeated(places: DataFrame) -> DataFrame:
     return places.join(often, "hash").groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
-def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, keep_space: bool = False) -> DataFrame:
     """Cut out every word that lies in a window of ``window_words`` words found at any other place.
 
     Returns one row per row of ``docs``: ``row`` (a struct of its columns, which may have any
-    names beside ``text``), ``kept_text`` (the words left, joined by one space), ``n_words`` and
-    ``n_removed``.  Windows are judged on the texts as given: all copies of a passage go.
+    names beside ``text``), ``kept_text`` (the words left, joined by one space, or with ``keep_space`` with the
+    white space that stood before and between them), ``n_words`` and ``n_removed``.  Windows are judged on the texts as given: all copies of a passage go.
     A null or blank text has no words; a row that is there twice repeats itself.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].cast("string").alias("text"))
@@ -136,4 +147,4 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         windows = write_table(texts.join(hits, "key").mapInArrow(_windows(window_words), listed), "windows")
         repeats = write_table(_repeated(windows), "repeats", outlives=made)
     return rows.join(repeats, "key", "left").select("row", "text", "places").mapInArrow(
-        _cut(window_words), f"row {rows.schema['row'].dataType.simpleString()}, kept_text string, n_words long, n_removed long")
+        _cut(window_words, keep_space), f"row {rows.schema['row'].dataType.simpleString()}, kept_text string, n_words long, n_removed long")

@@ -130,7 +130,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("record_id", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()),
                         ("total_length", pa.int64()), ("page_id", pa.int64()), ("record_type", pa.string()),
                         ("refers_to_record", pa.string()), ("payload_digest", pa.string()), ("block", pa.binary())])
-    number = lambda text: None if text is None else int(text)
+
+    def number(text: str | None) -> int | None:
+        return None if text is None else int(text)
+
     for batch in batches:
         for content in batch.column("content"):
             rows = [{"record_id": f["warc-record-id"], "origin_id": f.get("warc-segment-origin-id", f["warc-record-id"]),

@@ -51,6 +51,41 @@ def test_similar_sets_with_unlike_samples_are_linked(spark):
     assert [r.component_id for r in shingles.near_duplicates(rows, 1, 80).collect()] == [1, 1]
 
 
+def test_white_space_around_cut_words_stays(spark):
+    """Made-up code with one passage in common."""
+    shared = "x = 1\n    y = 2\n"
+    rows = [(1, f" def f():\n    {shared}    return x\n"), (2, f"{shared}\tend  "), (3, "\n\nnothing  shared\n"), (4, None), (5, f"a\n{shared}")]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 6, keep_space=True).collect()
+    assert {r.row.doc_id: r.kept_text for r in found} == {
+        1: " def f():\n    return x\n", 2: "end  ", 3: "\n\nnothing  shared\n", 4: "", 5: "a\n"}
+
+
+def test_the_pipeline_drops_and_cuts_what_it_should(spark, scratch):
+    """Made-up documents: toxic ones ("grobble"), copies, near copies and one passage that two others share."""
+    rng = np.random.default_rng(6)
+
+    def text(n: int) -> str:
+        return " ".join("".join(rng.choice(list("abcdefghijklmnop"), 5)) for _ in range(n))
+
+    rows = [(i, text(60) + (" grobble" if i % 5 == 0 else "")) for i in range(200)]
+    passage, base, own = text(70), text(300), text(50)
+    rows += [(300, base), (301, base.replace(" ", "\n")), (302, base + " tail"), (303, f"Start\n  {own}\n{passage}"), (304, f"{passage}\nother end"),
+             (305, None), (306, ""), (None, "no id but text")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(scratch / "documents.parquet"))
+    spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(150)], "doc_id long, quality int, toxic int").write.parquet(str(scratch / "labels.parquet"))
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(scratch)).select("doc_id", "text", "lang", "source", "n_chars")
+        left[name] = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left["toxicity"]) == {i for i, _ in rows if i is None or i >= 200 or i % 5}
+    assert set(left["toxicity"]) - set(left["exact duplicates"]) == {301, 306}
+    assert set(left["exact duplicates"]) - set(left["near duplicates"]) == {302}
+    changed = {i: t for i, t in left["repeated passages"].items() if t != left["near duplicates"][i]}
+    assert changed == {303: f"Start\n  {own}\n", 304: "other end"}
+    assert corpus_pipeline.run(spark, str(scratch)).count() > 0
+
+
 def test_a_poor_estimate_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_likely", lambda percent: F.lit(False))
     words = [f"w{i}" for i in range(100)]
