@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: drop toxic texts and copies, cut repeated passages, pack the rest."""
+"""From raw documents to training sequences: drop toxic texts and copies, cut repeated passages, pack the rest.
+
+Documents have unique ids.  Of rows that share one all the same, a row's text is lost only if each of them is a copy of another
+document.  Rows without an id stay, null and empty texts count as equal, and tables may have more columns.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +18,9 @@ from rivulet.sources.tables import read_table
 
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id ``decisions`` does not reject; rows without an id stay."""
-    return docs.join(decisions.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id ``decisions`` does not reject in each of its rows; rows without an id stay."""
+    rejected = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the passages that also stand elsewhere; the others keep their texts as they are."""
-    cut = passages.remove_repeats(docs)
+    """Documents without the passages that also stand elsewhere; what is left keeps its lines and indentation."""
+    cut = passages.remove_repeats(docs, keep_space=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
     values = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(values.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
