@@ -8,6 +8,7 @@ import json
 from functools import reduce
 
 from rivulet.operators.generator import generated_rows, validate_generators
+from rivulet.sinks.console import preview
 from rivulet.sources import register_sources
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
@@ -91,10 +92,9 @@ def generator_preview(spark: SparkSession, base_dir: str, batches: int = 2) -> D
     """Start the generator with length 5 for each accepted generator feed, print the schema and
     show each micro-batch on the console, stopping after ``batches`` batches with rows; returns
     the batches shown."""
-    feeds = read_table(spark, base_dir, "feeds")
-    specs = generator_specs(feeds)
-    generator_stream(spark, specs, length=5, bounded=False).printSchema()
-    query = start_generators(spark, feeds, "console", length=5, options={"numRows": "20", "truncate": "false"})
+    stream = generator_stream(spark, generator_specs(read_table(spark, base_dir, "feeds")), length=5, bounded=False)
+    stream.printSchema()
+    query = preview(stream, num_rows=20, truncate=False, trigger={"processingTime": "1 second"})
     await_batches(query, batches)
     query.stop()
     return _progress_frame(spark, query)

@@ -130,7 +130,7 @@ def _reached(query: StreamingQuery, wanted: dict[str, int]) -> bool:
 def start_generators(spark: SparkSession, feeds: DataFrame, sink: str, path: str | None = None,
                      checkpoint: str | None = None, length: int | None = None,
                      options: dict | None = None) -> StreamingQuery:
-    """Start every accepted generator feed's endless stream into ``sink`` (``console``, ``parquet``, ...)."""
+    """Start every accepted generator feed's endless stream into ``sink``, a file format such as ``parquet``."""
     stream = generator_stream(spark, generator_specs(feeds), length=length, bounded=False)
     writer = stream.writeStream.format(sink).options(**(options or {}))
     if path:
