@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import io
+import json
 import os
 import time
 
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rivulet.functions import random_alphanumeric
-from rivulet.sources import register_sources
+from rivulet.sources import random_alpha, register_sources
 from rivulet.sources.http_lines import FetchError, response_lines
 from rivulet.sources.landing import landing_lines, read_landing
 
@@ -186,3 +187,18 @@ def test_recorded_replies_with_details(spark, scratch):
     assert failed == {"err.http": (503, "http_error", None), "none.http": (None, "no_reply", None)}
     with pytest.raises(Exception):
         spark.read.format("http_lines").option("urls", urls).option("recorded", "true").load().collect()
+
+
+def test_many_short_generator_runs_share_tasks():
+    runs = [{"feed": f"f{i}", "len": 3, "seed": i, "numRows": 5} for i in range(100)]
+    settings = random_alpha._Settings({"feeds": json.dumps(runs), "numPartitions": "4"})
+    slices = random_alpha._slices(settings, [(0, 5)] * 100)
+    assert len(slices) == 4
+    assert sorted((i, row) for s in slices for i, a, b in s.spans for row in range(a, b)) == [
+        (i, row) for i in range(100) for row in range(5)]
+
+
+def test_values_made_together_equal_single_ones():
+    for length in (0, 1, 7, random_alpha.LONG_VALUE):
+        keys = range(98, 102)
+        assert random_alpha.keyed_values(5, keys, length).to_pylist() == [random_alpha.keyed_value(5, k, length) for k in keys]
