@@ -7,8 +7,10 @@ survives any session time zone), white space, and empty versus null.
 
 CSV marks null with ``\\N``.  So that a value that is literally ``\\N`` still reads
 back as itself, a string value that starts with a backslash gets one more
-backslash in front when written, and loses it when read.  Only such values are
-changed on disk.
+backslash in front when written, and loses it when read.  A value with line breaks is
+written on one line, as ``\\=`` and the value with ``%0A``, ``%0D`` and ``%25`` for LF, CR and
+``%``: each line of the file is then one record, and Spark can read a large file in
+many tasks.  Only such values are changed on disk.
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
-        "multiLine": "true",
         "encoding": "UTF-8",
     },
     "orc": {},
@@ -44,19 +45,31 @@ def archive_options(fmt: str) -> dict[str, str]:
     return dict(FORMAT_OPTIONS[fmt])
 
 
-def _escape_leading_backslash(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\\", r"\\\\")
+def _replace_all(c: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        c = F.replace(c, F.lit(old), F.lit(new))
+    return c
 
 
-def _unescape_leading_backslash(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\\\\", r"\\")
+_LINE_BREAKS = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _to_csv_value(c: Column) -> Column:
+    broken = c.contains("\n") | c.contains("\r")
+    return (F.when(broken, F.concat(F.lit("\\="), _replace_all(c, _LINE_BREAKS)))
+            .when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _from_csv_value(c: Column) -> Column:
+    whole = _replace_all(F.substring(c, 3, 2147483647), [(new, old) for old, new in reversed(_LINE_BREAKS)])
+    return F.when(c.startswith("\\="), whole).when(c.startswith("\\\\"), F.substring(c, 2, 2147483647)).otherwise(c)
 
 
 def encode_for(df: DataFrame, fmt: str) -> DataFrame:
     """Prepare rows for writing in ``fmt`` (only CSV changes anything)."""
     if fmt != "csv":
         return df
-    return df.select([_escape_leading_backslash(F.col(f.name)).alias(f.name)
+    return df.select([_to_csv_value(F.col(f.name)).alias(f.name)
                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
 
 
@@ -64,7 +77,7 @@ def decode_from(df: DataFrame, fmt: str) -> DataFrame:
     """Undo :func:`encode_for` on rows read back."""
     if fmt != "csv":
         return df
-    return df.select([_unescape_leading_backslash(F.col(f.name)).alias(f.name)
+    return df.select([_from_csv_value(F.col(f.name)).alias(f.name)
                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
 
 

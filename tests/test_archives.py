@@ -102,3 +102,18 @@ def test_landing_archive_rerun_ingests_nothing(spark, scratch):
     got = read_archive(spark, str(scratch / "archive"), "timestamp TIMESTAMP, rsvp STRING", "json").collect()
     assert sorted(r.rsvp for r in got) == ["", '{"a":1}', '{"b":2}']
     assert {r.timestamp.replace(tzinfo=None) for r in got} == {dt.datetime(2024, 3, 1)}
+
+
+def test_csv_archive_file_is_read_by_many_tasks(spark, scratch):
+    # Values made up for the test: line breaks, and text that looks like the marks which stand for them.
+    odd = ["a\nb", "\r\n", "%0A", "%0A\n%25", "\\=x", "\\=%0A\n", "\\", "\\N", "\\\\\r", "", None, ' "q",\n ']
+    rows = [(i, odd[i % len(odd)]) for i in range(24_000)]
+    write_archive(spark.createDataFrame(rows, "id BIGINT, rsvp STRING").coalesce(1), f"{scratch}/csv", "csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        back = read_archive(spark, f"{scratch}/csv", "id BIGINT, rsvp STRING", "csv")
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted((r.id, r.rsvp) for r in back.collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
